@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small.
+
+    The row count is checked first (a metadata-backed count for a plain Parquet
+    scan). Larger inputs are returned unmarked, so the planner falls back to a
+    shuffle join and adaptive execution handles skew.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
