@@ -260,3 +260,14 @@ def dq_table_constraints(spark: SparkSession, root: str) -> DataFrame:
 def dq_api_response_checks(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return quality.dq_api_response_checks(tables.api_responses(spark, root))
+
+
+# --- order API -------------------------------------------------------------------
+
+
+def fetch_order_details(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised order records for every manifest id, from the stored API responses."""
+    from orderlake.sources.api import normalize_orders
+
+    configure(spark)
+    return normalize_orders(tables.order_manifest(spark, root), tables.api_responses(spark, root))
