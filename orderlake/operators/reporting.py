@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from orderlake.functions import percent_half_up, to_double, utc_date
 from orderlake.schemas import MONEY
 
-_ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _money(total: Column) -> Column:
@@ -52,7 +53,7 @@ def transactions_gold(silver: DataFrame) -> DataFrame:
 
 
 def _sum_where(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col("amount")).otherwise(_ZERO))
+    return F.sum(F.when(cond, F.col("amount")).otherwise(_zero()))
 
 
 def daily_revenue_report(transactions: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def daily_revenue_report(transactions: DataFrame) -> DataFrame:
     return agg.select(
         "report_date",
         "total_transactions",
-        _money(F.coalesce(F.col("_gross"), _ZERO)).alias("total_revenue"),
+        _money(F.coalesce(F.col("_gross"), _zero())).alias("total_revenue"),
         _money(F.col("_refunds")).alias("total_refunds"),
         _money(F.col("_net")).alias("net_revenue"),
     )

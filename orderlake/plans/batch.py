@@ -401,3 +401,16 @@ def generate_and_land_orders(
     orders = generate_orders(spark, tables.product_catalog(spark, root), n, seed, as_of)
     land_generated_orders(orders, lake, as_of)
     return orders.drop("row", "country_code")
+
+
+def run_daily_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run over the lake's tables, returning its per-stage summary.
+
+    File checks judge the lake's own file listing table. A failed check is
+    reported in the ``checks_failed`` row instead of raising, which is how a
+    monitoring job reads a run; ``run_daily_batch`` raises by default.
+    """
+    configure(spark)
+    return run_daily_batch(
+        spark, root, run_date=date.today(), files=tables.lake_files(spark, root), fail_on_check=False
+    )
