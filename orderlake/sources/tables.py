@@ -58,9 +58,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    A large table already has far more splits than slots, so this changes
+    nothing there. A small table stored as one row group would otherwise be
+    parsed and exploded by a single task; a round-robin exchange of that small
+    input lets every slot share the row-level parsing.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def order_docs(spark: SparkSession, root: str) -> DataFrame:
     """Landed order documents, one row per document as it arrived."""
-    return read_table(spark, root, "order_docs")
+    return spread_small_scan(read_table(spark, root, "order_docs"))
 
 
 def api_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_half_up_rounding_is_exact(spark):
 def test_silver_plan_is_narrow(spark, tables_root):
     from orderlake.sources import tables
 
-    plan = silver.silver_orders(tables.order_docs(spark, f"{tables_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = silver.silver_orders(tables.read_table(spark, f"{tables_root}/sf0.001", "order_docs"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
