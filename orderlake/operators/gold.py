@@ -27,12 +27,19 @@ _REFUNDS = "_refunds"
 def exact_measures(legacy_refund_count: bool = False) -> list[Column]:
     """Row count, gross and completed-only sums, and refunded rows, all exact.
 
+    Only rows with an amount count, so the measures are the same over silver
+    and over ``silver.silver_units`` (which keeps units whose amount did not
+    parse; their revenue is null or zero and adds nothing).
     ``legacy_refund_count`` counts the refund flag instead of testing it, as the
     order source's original job did; every row then counts as a refund.
     """
-    refunds = F.count("is_refunded") if legacy_refund_count else F.count_if("is_refunded")
+    has_amount = F.col("total_amount").isNotNull()
+    if legacy_refund_count:
+        refunds = F.count_if(has_amount & F.col("is_refunded").isNotNull())
+    else:
+        refunds = F.count_if(has_amount & F.col("is_refunded"))
     return [
-        F.count(F.lit(1)).alias(_N),
+        F.count("total_amount").alias(_N),
         F.sum("total_amount").alias(_GROSS),
         F.sum("revenue").alias(_NET),
         refunds.alias(_REFUNDS),
@@ -40,8 +47,11 @@ def exact_measures(legacy_refund_count: bool = False) -> list[Column]:
 
 
 def rollup(silver: DataFrame, keys: list[Column | str], legacy_refund_count: bool = False) -> DataFrame:
-    """Exact measures per key. A null key is a group of its own."""
-    return silver.groupBy(*keys).agg(*exact_measures(legacy_refund_count))
+    """Exact measures per key; keys with no row carrying an amount are dropped.
+
+    A null key is a group of its own.
+    """
+    return silver.groupBy(*keys).agg(*exact_measures(legacy_refund_count)).where(F.col(_N) > 0)
 
 
 def _order_date(silver: DataFrame) -> DataFrame:

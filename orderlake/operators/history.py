@@ -17,10 +17,15 @@ def _has_id(docs: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(silver: DataFrame) -> DataFrame:
-    """Order ids with more than one silver row, with their rows and distinct statuses."""
+    """Order ids with more than one silver row, with their rows and distinct statuses.
+
+    Only rows with an amount count, so silver and ``silver.silver_units`` give
+    the same result.
+    """
+    has_amount = F.col("total_amount").isNotNull()
     agg = silver.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_distinct("order_status").alias("statuses"),
+        F.count("total_amount").alias("silver_rows"),
+        F.count_distinct(F.when(has_amount, F.col("order_status"))).alias("statuses"),
     )
     return agg.where(F.col("silver_rows") > 1)
 

@@ -12,7 +12,13 @@ PAYER_SKETCH_RSD = 0.01
 
 
 def _dated_payers(silver: DataFrame) -> DataFrame:
-    dated = silver.select("payer_id", utc_date(F.col("created_at")).alias("order_date"))
+    """Payer and UTC order day of silver rows with both, and the row's amount.
+
+    Works over silver or ``silver.silver_units``: callers count only rows with
+    an amount. The null tests use document fields only, so Spark applies them
+    before the explode.
+    """
+    dated = silver.select("payer_id", utc_date(F.col("created_at")).alias("order_date"), "total_amount")
     return dated.where(F.col("order_date").isNotNull() & F.col("payer_id").isNotNull())
 
 
@@ -23,42 +29,50 @@ def approx_distinct_payers_daily(silver: DataFrame, rsd: float = PAYER_SKETCH_RS
     per-payer state is shuffled; at 1 % relative standard deviation the estimate
     stays well within 5 % of the exact count.
     """
-    return _dated_payers(silver).groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("payer_id", rsd).cast("double").alias("distinct_payers_estimate"),
+    has_amount = F.col("total_amount").isNotNull()
+    agg = _dated_payers(silver).groupBy("order_date").agg(
+        F.count("total_amount").alias("rows"),
+        F.approx_count_distinct(F.when(has_amount, F.col("payer_id")), rsd)
+        .cast("double")
+        .alias("distinct_payers_estimate"),
     )
+    return agg.where(F.col("rows") > 0)
 
 
 def new_payers_by_day(silver: DataFrame) -> DataFrame:
     """Per order day: distinct payers, and those whose first order day it is.
 
-    Both counts come from the distinct (payer, day) pairs, aggregated twice: by
-    day for all payers, and by each payer's first day for new ones. No join on
-    payer id is needed, so a payer with a huge share of rows is no hot spot.
+    Silver is reduced to distinct (payer, day) pairs with a map-side combine;
+    a window over each payer's pairs then marks its first day. A payer's window
+    holds at most one row per calendar day, however many orders the payer has,
+    so a payer with a huge share of rows is no hot spot. One pass over silver.
     """
-    pairs = _dated_payers(silver).distinct()
-    payers = pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("payers"))
-    firsts = (
-        pairs.groupBy("payer_id")
-        .agg(F.min("order_date").alias("order_date"))
-        .groupBy("order_date")
-        .agg(F.count(F.lit(1)).alias("new_payers"))
+    pairs = (
+        _dated_payers(silver)
+        .groupBy("payer_id", "order_date")
+        .agg(F.count("total_amount").alias("_rows"))
+        .where(F.col("_rows") > 0)
     )
-    return payers.join(firsts, "order_date", "left").select(
-        "order_date", "payers", F.coalesce("new_payers", F.lit(0)).alias("new_payers")
+    first = F.min("order_date").over(Window.partitionBy("payer_id"))
+    marked = pairs.select("order_date", (F.col("order_date") == first).alias("is_first"))
+    return marked.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("payers"),
+        F.count_if("is_first").alias("new_payers"),
     )
 
 
 def top_payers(silver: DataFrame, k: int = 10) -> DataFrame:
     """The k payers with the most distinct orders, with rows and gross amount."""
+    has_amount = F.col("total_amount").isNotNull()
     agg = (
         silver.where(F.col("payer_id").isNotNull())
         .groupBy("payer_id")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("silver_rows"),
+            F.count_distinct(F.when(has_amount, F.col("order_id"))).alias("orders"),
+            F.count("total_amount").alias("silver_rows"),
             F.sum("total_amount").alias("_total"),
         )
+        .where(F.col("silver_rows") > 0)
     )
     order = [F.col("orders").desc(), F.col("payer_id").asc()]
     head = agg.orderBy(*order).limit(k)

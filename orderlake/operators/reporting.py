@@ -29,18 +29,26 @@ def transactions_gold(silver: DataFrame) -> DataFrame:
 
     The amount sums every silver row of the order, re-sent and repeated
     documents included; the date is the earliest UTC creation day; text
-    attributes take their smallest non-null value in binary order. The hash
-    aggregate combines rows map-side, so a hot id is no skewed partition.
+    attributes take their smallest non-null value in binary order. Works over
+    silver or over ``silver.silver_units``: only rows with an amount count, and
+    an id with none is dropped. The hash aggregate combines rows map-side, so a
+    hot id is no skewed partition.
     """
+    has_amount = F.col("total_amount").isNotNull()
+
+    def counted(c: Column) -> Column:
+        return F.when(has_amount, c)
+
     agg = silver.groupBy("order_id").agg(
-        F.min(utc_date(F.col("created_at"))).alias("transaction_date"),
+        F.count("total_amount").alias("_rows"),
+        F.min(counted(utc_date(F.col("created_at")))).alias("transaction_date"),
         F.sum("total_amount").alias("_amount"),
-        F.min("currency").alias("currency_code"),
-        F.min("order_status").alias("transaction_status"),
-        F.min("payment_method").alias("payment_method"),
-        F.min("payer_email").alias("payer_email"),
+        F.min(counted(F.col("currency"))).alias("currency_code"),
+        F.min(counted(F.col("order_status"))).alias("transaction_status"),
+        F.min(counted(F.col("payment_method"))).alias("payment_method"),
+        F.min(counted(F.col("payer_email"))).alias("payer_email"),
     )
-    return agg.select(
+    return agg.where(F.col("_rows") > 0).select(
         F.col("order_id").alias("transaction_id"),
         "transaction_date",
         _money(F.col("_amount")).alias("amount"),

@@ -14,21 +14,24 @@ from orderlake.functions import parse_instant, parse_money, payer_display_name,
 from orderlake.schemas import MONEY, SILVER_COLUMNS
 
 
-def explode_units(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row per purchase unit, with ``unit_index`` (0-based) and the unit as ``u``.
-
-    Documents whose ``purchase_units`` is null or empty give no row (``posexplode``,
-    not the outer variant). ``keep`` names document columns carried along.
+def explode_units(docs: DataFrame, *keep: str, with_index: bool = False) -> DataFrame:
+    """One row per purchase unit, the unit as ``u``.
+
+    Documents whose ``purchase_units`` is null or empty give no row (not the
+    outer variant). ``keep`` names document columns carried along.
+    ``with_index`` adds ``unit_index``, the 0-based position in the array; it is
+    off by default because Spark prunes unused nested unit fields at the Parquet
+    scan through ``explode`` but not through ``posexplode``, and unit
+    descriptions are long.
     """
-    return docs.select(
-        *keep,
-        F.posexplode("purchase_units").alias("unit_index", "u"),
-    )
+    if with_index:
+        return docs.select(*keep, F.posexplode("purchase_units").alias("unit_index", "u"))
+    return docs.select(*keep, F.explode("purchase_units").alias("u"))
 
 
 def explode_purchase_units(docs: DataFrame) -> DataFrame:
     """Purchase units with their position and raw unit fields."""
-    units = explode_units(docs, "id")
+    units = explode_units(docs, "id", with_index=True)
     return units.select(
         F.col("id").alias("order_id"),
         F.col("unit_index").cast("int").alias("unit_index"),
@@ -84,7 +87,7 @@ def parse_order_timestamps(docs: DataFrame) -> DataFrame:
 
 def cast_order_amounts(docs: DataFrame) -> DataFrame:
     """Each purchase unit's amount and unit-price text beside their exact values."""
-    units = explode_units(docs, "id")
+    units = explode_units(docs, "id", with_index=True)
     amount = F.col("u.amount.value")
     price = F.col("u.amount.breakdown.item_total.value")
     return units.select(
@@ -127,14 +130,16 @@ def recognized_revenue_column(is_completed: Column, amount: Column) -> Column:
     return F.when(is_completed, amount).otherwise(F.lit(0).cast(MONEY)).cast(MONEY)
 
 
-def purchase_unit_rows(docs: DataFrame, *extra: str) -> DataFrame:
+def purchase_unit_rows(docs: DataFrame, *extra: str, with_index: bool = False) -> DataFrame:
     """Every purchase unit typed as in silver, before incomplete rows are dropped.
 
     ``extra`` names document columns (``source_file``, ``landed_at``) kept after
     the silver columns, for jobs that need to know where a row came from.
+    ``with_index`` adds ``unit_index`` (see ``explode_units``).
     """
     units = explode_units(
-        docs, "id", "status", "intent", "create_time", "update_time", "payer", *extra
+        docs, "id", "status", "intent", "create_time", "update_time", "payer", *extra,
+        with_index=with_index,
     )
     status = F.col("status")
     amount = parse_money(F.col("u.amount.value"))
@@ -161,8 +166,8 @@ def purchase_unit_rows(docs: DataFrame, *extra: str) -> DataFrame:
         completed.alias("is_completed"),
         status_flag(status, "REFUNDED").alias("is_refunded"),
         recognized_revenue_column(completed, amount).alias("revenue"),
-        F.col("unit_index").cast("int").alias("unit_index"),
         F.col("u.amount.value").alias("amount_text"),
+        *([F.col("unit_index").cast("int").alias("unit_index")] if with_index else []),
         *extra,
     )
 
@@ -180,13 +185,27 @@ def silver_orders(docs: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def silver_units(docs: DataFrame, *extra: str) -> DataFrame:
+    """Silver's columns for every purchase unit of a document with an id.
+
+    Unlike ``silver_orders``, units whose amount did not parse are kept (with a
+    null ``total_amount``). Aggregations that count only rows with an amount
+    give the same results over either input, and this one lets Spark prune
+    unused nested unit fields at the Parquet scan: a filter on exploded units
+    would block that pruning, while the id filter here applies to whole
+    documents before the explode.
+    """
+    with_id = docs.where(F.col("id").isNotNull())
+    return purchase_unit_rows(with_id, *extra).select(*SILVER_COLUMNS, *extra)
+
+
 def recognized_revenue(silver: DataFrame) -> DataFrame:
     return silver.select("order_id", "order_status", "total_amount", "revenue")
 
 
 def dropped_incomplete_rows(docs: DataFrame) -> DataFrame:
     """Purchase-unit rows silver drops, with why: ``missing_id`` or ``bad_amount``."""
-    rows = purchase_unit_rows(docs, "source_file")
+    rows = purchase_unit_rows(docs, "source_file", with_index=True)
     dropped = rows.where(F.col("order_id").isNull() | F.col("total_amount").isNull())
     return dropped.select(
         "source_file",

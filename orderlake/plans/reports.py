@@ -26,8 +26,13 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_orders(_docs(spark, root))
 
 
+def _units(spark: SparkSession, root: str) -> DataFrame:
+    """Silver's columns before units without an amount are dropped; for roll-ups."""
+    return silver.silver_units(_docs(spark, root))
+
+
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.transactions_gold(_silver(spark, root))
+    return reporting.transactions_gold(_units(spark, root))
 
 
 # --- silver building blocks -----------------------------------------------------
@@ -78,28 +83,28 @@ def silver_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_revenue(_silver(spark, root))
+    return gold.daily_revenue(_units(spark, root))
 
 
 def daily_revenue_legacy_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_revenue(_silver(spark, root), legacy_refund_count=True)
+    return gold.daily_revenue(_units(spark, root), legacy_refund_count=True)
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return gold.category_summary(_silver(spark, root))
+    return gold.category_summary(_units(spark, root))
 
 
 def payment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return gold.payment_summary(_silver(spark, root))
+    return gold.payment_summary(_units(spark, root))
 
 
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
-    return gold.country_summary(_silver(spark, root))
+    return gold.country_summary(_units(spark, root))
 
 
 def gold_tables_long(spark: SparkSession, root: str) -> DataFrame:
     """All four gold roll-ups in one long table, from one pass over silver."""
-    return gold.gold_long(gold.stacked_rollup(_silver(spark, root)))
+    return gold.gold_long(gold.stacked_rollup(_units(spark, root)))
 
 
 def ranked_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -107,35 +112,35 @@ def ranked_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return gold.gold_reconciliation(gold.stacked_rollup(_silver(spark, root)))
+    return gold.gold_reconciliation(gold.stacked_rollup(_units(spark, root)))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
-    return gold.top_countries(_silver(spark, root))
+    return gold.top_countries(_units(spark, root))
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return gold.headline_kpis(_silver(spark, root))
+    return gold.headline_kpis(_units(spark, root))
 
 
 def top_category_share(spark: SparkSession, root: str) -> DataFrame:
-    return gold.top_category_share(_silver(spark, root))
+    return gold.top_category_share(_units(spark, root))
 
 
 def revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
-    return gold.revenue_by_currency(_silver(spark, root))
+    return gold.revenue_by_currency(_units(spark, root))
 
 
 def daily_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_category_revenue(_silver(spark, root))
+    return gold.daily_category_revenue(_units(spark, root))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.monthly_revenue(_silver(spark, root))
+    return gold.monthly_revenue(_units(spark, root))
 
 
 def running_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.running_daily_revenue(_silver(spark, root))
+    return gold.running_daily_revenue(_units(spark, root))
 
 
 # --- per-order reporting tables and dashboard queries ---------------------------
@@ -175,15 +180,15 @@ def revenue_trend_30d(
 
 
 def approx_distinct_payers_daily(spark: SparkSession, root: str) -> DataFrame:
-    return payers.approx_distinct_payers_daily(_silver(spark, root))
+    return payers.approx_distinct_payers_daily(_units(spark, root))
 
 
 def new_payers_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return payers.new_payers_by_day(_silver(spark, root))
+    return payers.new_payers_by_day(_units(spark, root))
 
 
 def top_payers(spark: SparkSession, root: str) -> DataFrame:
-    return payers.top_payers(_silver(spark, root))
+    return payers.top_payers(_units(spark, root))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +203,7 @@ def unit_price_out_of_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
-    return history.duplicate_order_ids(_silver(spark, root))
+    return history.duplicate_order_ids(_units(spark, root))
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
