@@ -192,3 +192,24 @@ def as_versions(latest: DataFrame) -> DataFrame:
 def upsert_latest_orders(docs: DataFrame) -> DataFrame:
     """Each order id's latest landed version."""
     return latest_versions(order_versions(docs))
+
+
+def latest_order_daily_revenue(latest: DataFrame) -> DataFrame:
+    """Per UTC order day, revenue over each order's latest version only.
+
+    Silver counts every landed document, so a re-sent order (created, then
+    completed) and exact repeats add their units more than once. Here each
+    order id counts once, with the amount and status of its newest version.
+    Orders whose units all lack a usable amount have no gross and are left out.
+    """
+    dated = latest.where(F.col("gross_amount").isNotNull()).withColumn(
+        "order_date", utc_date(F.col("created_at"))
+    )
+    completed = F.col("order_status").eqNullSafe(F.lit("COMPLETED"))
+    refunded = F.col("order_status").eqNullSafe(F.lit("REFUNDED"))
+    return dated.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("gross_amount").try_cast(MONEY).alias("gross_amount"),
+        F.sum(F.when(completed, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY))).try_cast(MONEY).alias("completed_amount"),
+        F.count_if(refunded).alias("refunded_orders"),
+    )

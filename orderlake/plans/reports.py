@@ -223,6 +223,11 @@ def upsert_latest_orders(spark: SparkSession, root: str) -> DataFrame:
     return history.upsert_latest_orders(_docs(spark, root))
 
 
+def latest_order_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue with every order counted once, at its latest version."""
+    return history.latest_order_daily_revenue(upsert_latest_orders(spark, root))
+
+
 # --- quality ---------------------------------------------------------------------
 
 

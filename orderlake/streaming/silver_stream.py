@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from orderlake.operators.silver import silver_orders
 from orderlake.sources.bronze_lake import CORRUPT_COLUMN, LANDED_DOCUMENT
 
-# Files one micro-batch reads, oldest first by modification time.
-FILES_PER_BATCH = 64
+# Files one micro-batch reads, oldest first by modification time. Bounds the
+# work and memory of a batch while keeping per-batch commit overhead small.
+FILES_PER_BATCH = 512
 
 
 def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
