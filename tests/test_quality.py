@@ -115,3 +115,31 @@ def test_table_constraints_has_eleven_rows(spark):
     assert got[("transactions_gold", "not_null_transaction_date")] == 1
     assert got[("daily_revenue_report", "pk_report_date")] == 1
     assert got[("payment_method_summary", "pk_payment_method")] == 1
+
+
+def test_status_history_splits_a_hot_order(spark):
+    import random
+
+    from orderlake.operators import history
+
+    rng = random.Random(5)
+    rows = []
+    statuses = ["CREATED", "COMPLETED", "REFUNDED", "CANCELLED"]
+    base = dt.datetime(2025, 1, 1)
+    # One made-up order re-sent 300 times, plus a few ordinary orders.
+    for i in range(300):
+        t = (base + dt.timedelta(minutes=i // 2)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows.append(doc("HOT", rng.choice(statuses), t, None, None, update_time=t,
+                        landed_at=base + dt.timedelta(hours=i % 7)))
+    for k in range(20):
+        for j in range(3):
+            t = (base + dt.timedelta(days=k, minutes=j)).strftime("%Y-%m-%dT%H:%M:%SZ")
+            rows.append(doc(f"O{k}", statuses[(k + j) % 2], t, None, None, update_time=t, landed_at=base))
+    got = history.order_status_history(frame(spark, rows), partitions=9).collect()
+
+    versions = sorted({(r["id"], r["update_time"], r["landed_at"], r["status"]) for r in rows})
+    want = []
+    for (a, b) in zip(versions, versions[1:]):
+        if a[0] == b[0] and a[3] != b[3]:
+            want.append((b[0], a[3], b[3], dt.datetime.strptime(b[1], "%Y-%m-%dT%H:%M:%SZ")))
+    assert sorted((r["order_id"], r["from_status"], r["to_status"], r["changed_at"]) for r in got) == sorted(want)
