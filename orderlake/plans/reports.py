@@ -280,4 +280,8 @@ def fetch_order_details(spark: SparkSession, root: str) -> DataFrame:
     from orderlake.sources.api import normalize_orders
 
     configure(spark)
-    return normalize_orders(tables.order_manifest(spark, root), tables.api_responses(spark, root))
+    if tables.exists(spark, tables.table_path(root, "order_manifest")):
+        manifest = tables.order_manifest(spark, root)
+    else:  # no manifest: nothing to fetch
+        manifest = spark.createDataFrame([], tables.ORDER_MANIFEST)
+    return normalize_orders(manifest, tables.api_responses(spark, root))

@@ -117,3 +117,11 @@ def test_quantiles_within_rank_error(spark, tables_root):
             hi_rank = sum(1 for x in values if x <= v)
             lo, hi = math.floor(p * n - 0.01 * n), math.ceil(p * n + 0.01 * n)
             assert v in values and hi_rank >= lo and lo_rank <= hi, (cat, p, v)
+
+
+def test_missing_manifest_gives_empty_result(spark, tables_root, workdir):
+    import os
+
+    src = f"{tables_root}/odd"
+    os.symlink(f"{src}/api_responses.parquet", f"{workdir}/api_responses.parquet")
+    assert reports.fetch_order_details(spark, workdir).count() == 0
