@@ -121,3 +121,18 @@ def test_export_sample_and_quarantine(spark, tables_root, workdir):
     assert len(glob.glob(f"{workdir}/samples/orders/*.json")) == 1
     quarantined = batch.bronze_parse_failures(spark, root, lake=workdir).count()
     assert quarantined == tables.order_docs(spark, root).where("corrupt_record is not null").count()
+
+
+def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, workdir):
+    from orderlake.operators import gold
+
+    root = f"{tables_root}/odd"
+    since = "2025-09-15T00:00:00Z"
+    docs = tables.order_docs(spark, root)
+    before = docs.where(F.col("landed_at") <= F.lit(since).try_cast("timestamp"))
+    gold.daily_revenue(silver.silver_orders(before)).write.parquet(f"{workdir}/daily")
+    changed = batch.incremental_gold_refresh(spark, root, since=since)
+    batch.merge_daily_revenue(spark, f"{workdir}/daily", changed)
+    merged = spark.read.parquet(f"{workdir}/daily")
+    full = reports.daily_revenue(spark, root)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
