@@ -311,7 +311,7 @@ def run_daily_batch(
 
     Each stage reads only what the previous one wrote: silver is built from the
     landed JSON, gold from silver's table root, and the checks from the written
-    layers. ``files`` is the lake listing the file checks judge (the lake is
+    layers. ``files`` is the lake listing the file checks assess (the lake is
     listed when it is not given). Serving is loaded when a target is given. The
     per-stage summary is written under ``{lake}/_runs`` before the run fails on
     a failed check, so a failed run still leaves its summary.
@@ -406,7 +406,7 @@ def generate_and_land_orders(
 def run_daily_batch_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily run over the lake's tables, returning its per-stage summary.
 
-    File checks judge the lake's own file listing table. A failed check is
+    File checks assess the lake's own file listing table. A failed check is
     reported in the ``checks_failed`` row instead of raising, which is how a
     monitoring job reads a run; ``run_daily_batch`` raises by default.
     """

@@ -254,7 +254,7 @@ def dq_gold_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
-    """All twenty checks, judged on the tables as they are (nothing written)."""
+    """All twenty checks, run on the tables as they are (nothing written)."""
     docs = _docs(spark, root)
     sil = silver.silver_orders(docs)
     return quality.quality_suite(tables.lake_files(spark, root), docs, sil, gold.daily_revenue(sil))
