@@ -128,6 +128,18 @@ def scan_bronze(spark: SparkSession, lake_root: str, layout: str = "lines") -> D
     return reader.json(f"{lake_root.rstrip('/')}/transactions")
 
 
+def with_file_info(landed: DataFrame) -> DataFrame:
+    """Adds ``source_file`` and ``landed_at`` from each document's file.
+
+    Uses the file source's hidden ``_metadata`` column: the file path, and the
+    file's modification time as the landing instant. Works on batch and
+    streaming reads of the lake.
+    """
+    return landed.withColumn("source_file", F.col("_metadata.file_path")).withColumn(
+        "landed_at", F.col("_metadata.file_modification_time")
+    )
+
+
 def scan_bronze_month(spark: SparkSession, lake_root: str, year: int, month: int,
                       layout: str = "lines") -> DataFrame:
     """One ingest month of the lake; other months' folders are never listed or read."""

@@ -68,3 +68,28 @@ def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
 
 def read_latest_orders(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LATEST_ORDER).parquet(table_path).drop("bucket")
+
+
+def run_latest_orders_stream(spark: SparkSession, bronze_root: str, table_path: str, checkpoint: str,
+                             buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = None) -> None:
+    """Merge every not-yet-read landed file into the latest-version table, then stop.
+
+    Each micro-batch is merged with ``merge_latest_orders``; a batch replayed
+    after a failure merges to the same table. A document's file path and file
+    time stand for where and when it landed.
+    """
+    from orderlake.sources.bronze_lake import with_file_info
+    from orderlake.streaming.silver_stream import FILES_PER_BATCH, bronze_stream
+
+    docs = with_file_info(bronze_stream(spark, bronze_root, files_per_batch or FILES_PER_BATCH))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_orders(spark, table_path, batch, buckets)
+
+    query = (
+        docs.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -60,3 +60,16 @@ def test_latest_order_merge_any_batching(spark, tables_root, workdir):
         latest_orders.merge_latest_orders(spark, f"{workdir}/latest", part, buckets=8)
     got = latest_orders.read_latest_orders(spark, f"{workdir}/latest")
     assert _same(got, history.upsert_latest_orders(docs))
+
+
+def test_latest_orders_stream_equals_batch_merge(spark, tables_root, workdir):
+    root = f"{tables_root}/odd"
+    for wave in _waves(spark, root):
+        bronze_lake.write_bronze(wave, f"{workdir}/bronze", mode="append")
+        latest_orders.run_latest_orders_stream(spark, f"{workdir}/bronze", f"{workdir}/latest", f"{workdir}/ck",
+                                               buckets=8, files_per_batch=5)
+    got = latest_orders.read_latest_orders(spark, f"{workdir}/latest")
+    landed = bronze_lake.with_file_info(bronze_lake.scan_bronze(spark, f"{workdir}/bronze"))
+    want = history.upsert_latest_orders(landed)
+    assert got.count() > 0
+    assert _same(got, want)
