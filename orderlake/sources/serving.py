@@ -87,28 +87,46 @@ def create_tables(spark: SparkSession, target: ServingTarget) -> None:
     conn = _jvm_connection(spark, target)
     try:
         stmt = conn.createStatement()
-        for table, cols in SERVING_DDL.items():
+        for table in SERVING_DDL:
             if not _table_exists(conn, table):
-                body = ", ".join(f'"{c}" {t}' for c, t in cols)
-                stmt.executeUpdate(f'CREATE TABLE "{table}" ({body})')
+                stmt.executeUpdate(create_statement(table))
         stmt.close()
     finally:
         conn.close()
 
 
-def _swap(spark: SparkSession, target: ServingTarget, table: str) -> None:
-    """Replace the serving table's rows with the staging rows in one transaction."""
+def create_statement(table: str) -> str:
+    """``CREATE TABLE`` for one serving table with its fixed column types."""
+    body = ", ".join(f'"{c}" {t}' for c, t in SERVING_DDL[table])
+    return f'CREATE TABLE "{table}" ({body})'
+
+
+def swap_statements(table: str, staging: str) -> list[str]:
+    """The two statements of a full refresh, run in one transaction.
+
+    Staged values are cast to the serving types inside the database, so an
+    over-long key or an out-of-range count fails the transaction and the old
+    rows stay.
+    """
     cols = SERVING_DDL[table]
     names = ", ".join(f'"{c}"' for c, _ in cols)
     casts = ", ".join(f'CAST("{c}" AS {t})' for c, t in cols)
+    return [
+        f'DELETE FROM "{table}"',
+        f'INSERT INTO "{table}" ({names}) SELECT {casts} FROM "{staging}"',
+    ]
+
+
+def _swap(spark: SparkSession, target: ServingTarget, table: str) -> None:
+    """Replace the serving table's rows with the staging rows in one transaction."""
     staging = f"{table}{target.staging_suffix}"
     conn = _jvm_connection(spark, target)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
-            stmt.executeUpdate(f'DELETE FROM "{table}"')
-            stmt.executeUpdate(f'INSERT INTO "{table}" ({names}) SELECT {casts} FROM "{staging}"')
+            for sql in swap_statements(table, staging):
+                stmt.executeUpdate(sql)
             conn.commit()
         except Exception:
             conn.rollback()
