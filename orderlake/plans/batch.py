@@ -414,3 +414,21 @@ def run_daily_batch_report(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_batch(
         spark, root, run_date=date.today(), files=tables.lake_files(spark, root), fail_on_check=False
     )
+
+
+# --- latest order versions ----------------------------------------------------------
+
+
+def upsert_latest_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the landed documents into the latest-version order table; return the table.
+
+    ``table`` defaults to a fresh folder under the shared checkpoint root; given
+    an existing table, newer versions replace older ones and older ones change
+    nothing.
+    """
+    from orderlake.streaming.latest_orders import merge_latest_orders, read_latest_orders
+
+    configure(spark)
+    path = table or f"{scratch_dir(spark, 'latest-orders')}/orders"
+    merge_latest_orders(spark, path, tables.order_docs(spark, root))
+    return read_latest_orders(spark, path)
