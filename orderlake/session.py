@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,12 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or need scratch tables put them here, never on a
     machine-local temporary disk. When the session names no checkpoint folder,
-    one is set under the session's warehouse folder, which a cluster keeps on
-    shared storage.
+    one is set: under the session's warehouse folder, which a cluster keeps on
+    shared storage, or, in local mode (one machine, nothing to share), in a
+    new temporary folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
+    elif not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_orderlake_checkpoints"
     if not sc.getCheckpointDir():
