@@ -70,7 +70,11 @@ def _aov() -> Column:
 
 def daily_revenue(silver: DataFrame, legacy_refund_count: bool = False) -> DataFrame:
     """Per UTC order day: rows, gross, completed-only revenue, mean amount, refunds."""
-    agg = rollup(_order_date(silver), ["order_date"], legacy_refund_count)
+    return daily_measures(rollup(_order_date(silver), ["order_date"], legacy_refund_count))
+
+
+def daily_measures(agg: DataFrame) -> DataFrame:
+    """Daily revenue columns from exact per-day measures (``exact_measures``)."""
     return agg.select(
         "order_date",
         _n(),

@@ -159,16 +159,22 @@ def layer_row_counts(spark: SparkSession, root: str, lake: str | None = None) ->
 def affected_daily_revenue(silver_rows: DataFrame, since: datetime | str) -> DataFrame:
     """Daily revenue recomputed for the order days touched by documents landed after ``since``.
 
-    ``silver_rows`` must carry ``landed_at``. The touched days are few (one per
-    calendar day at most), so the semi join that keeps those days' silver rows
-    shuffles only a one-row-per-day list; the recomputed measures cover every
-    silver row of each touched day, old and new.
+    ``silver_rows`` must carry ``landed_at``; it may be silver or
+    ``silver.silver_units`` (only rows with an amount count or touch a day).
+    One aggregation over silver both
+    recomputes every day's measures (over all its rows, old and new) and flags
+    the days holding a newly landed row; only flagged days are kept. There is
+    no join, so a day holding a large share of rows is combined map-side like
+    any other key.
     """
-    dated = silver_rows.withColumn("order_date", utc_date(F.col("created_at")))
     cutoff = F.lit(since.isoformat() if isinstance(since, datetime) else since).try_cast("timestamp")
-    touched = dated.where(F.col("landed_at") > cutoff).select("order_date").distinct()
-    keep = dated.join(touched, dated["order_date"].eqNullSafe(touched["order_date"]), "left_semi")
-    return gold.daily_revenue(keep)
+    dated = silver_rows.withColumn("order_date", utc_date(F.col("created_at"))).withColumn(
+        "_new", (F.col("landed_at") > cutoff) & F.col("total_amount").isNotNull()
+    )
+    totals = dated.groupBy("order_date").agg(
+        *gold.exact_measures(), F.max(F.col("_new")).alias("_touched")
+    ).where(F.col("_touched") & (F.col("_n") > 0))
+    return gold.daily_measures(totals)
 
 
 # Default cutoff of the incremental refresh: documents landed in the last quarter
@@ -180,7 +186,7 @@ def incremental_gold_refresh(spark: SparkSession, root: str, since: datetime | s
     """The daily revenue rows to replace after files landed after ``since``."""
     configure(spark)
     docs = tables.order_docs(spark, root)
-    return affected_daily_revenue(silver.silver_orders(docs, "landed_at"), since)
+    return affected_daily_revenue(silver.silver_units(docs, "landed_at"), since)
 
 
 def merge_daily_revenue(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
