@@ -73,3 +73,33 @@ def test_latest_orders_stream_equals_batch_merge(spark, tables_root, workdir):
     want = history.upsert_latest_orders(landed)
     assert got.count() > 0
     assert _same(got, want)
+
+
+def test_daily_revenue_stream_survives_a_crash_inside_a_batch(spark, tables_root, workdir, monkeypatch):
+    root = f"{tables_root}/odd"
+    real = daily_revenue_stream._replace_days
+    crashed = []
+
+    def crash_once(table_path):
+        write = real(table_path)
+
+        def write_then_crash(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and not crashed:
+                crashed.append(batch_id)
+                raise RuntimeError("made-up crash after the batch wrote, before it committed")
+
+        return write_then_crash
+
+    monkeypatch.setattr(daily_revenue_stream, "_replace_days", crash_once)
+    for wave in _waves(spark, root):
+        bronze_lake.write_bronze(wave, f"{workdir}/bronze", mode="append")
+    args = (spark, f"{workdir}/bronze", f"{workdir}/daily", f"{workdir}/ck")
+    try:
+        daily_revenue_stream.run_daily_revenue_stream(*args, files_per_batch=8)
+    except Exception:
+        pass
+    assert crashed == [1]
+    daily_revenue_stream.run_daily_revenue_stream(*args, files_per_batch=8)
+    got = daily_revenue_stream.read_daily_revenue(spark, f"{workdir}/daily")
+    assert _same(got, reports.daily_revenue(spark, root))
