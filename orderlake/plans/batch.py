@@ -293,6 +293,14 @@ def gate_layers(files: DataFrame) -> None:
             raise QualityGateError(f"layer {row['layer']} has no data files")
 
 
+def _gate_layer(spark: SparkSession, lake: str, layer: str) -> None:
+    """Stop the run when a layer just written holds no data file."""
+    files = quality.dq_layer_gate(list_lake(spark, lake, (layer,)))
+    row = files.where(F.col("layer") == layer).first()
+    if row is None or not row["passed"]:
+        raise QualityGateError(f"layer {layer} has no data files under {lake}")
+
+
 def report_checks(results: DataFrame) -> tuple[int, list[str]]:
     """Print total, passed and failed counts and the failed names; return the failures."""
     rows = results.collect()
@@ -317,7 +325,7 @@ def run_daily_batch(
 
     Each stage reads only what the previous one wrote: silver is built from the
     landed JSON, gold from silver's table root, and the checks from the written
-    layers. ``files`` is the lake listing the file checks assess (the lake is
+    layers. After each layer is written, the run stops if it holds no data file. ``files`` is the lake listing the file checks assess (the lake is
     listed when it is not given). Serving is loaded when a target is given. The
     per-stage summary is written under ``{lake}/_runs`` before the run fails on
     a failed check, so a failed run still leaves its summary.
@@ -335,10 +343,13 @@ def run_daily_batch(
     )
     quarantine_parse_failures(docs, f"{lake}/quarantine/orders")
 
+    _gate_layer(spark, lake, "bronze")
     landed = bronze_lake.scan_bronze(spark, f"{lake}/bronze")
     written = write_silver(landed, f"{lake}/silver/orders")
+    _gate_layer(spark, lake, "silver")
     silver_rows = read_silver(spark, written.path)
     gold_write = write_gold(silver_rows, f"{lake}/gold")
+    _gate_layer(spark, lake, "gold")
 
     if serving is not None:
         from orderlake.sources.serving import load_gold_to_serving

@@ -136,3 +136,20 @@ def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, wo
     merged = spark.read.parquet(f"{workdir}/daily")
     full = reports.daily_revenue(spark, root)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_daily_run_stops_at_an_empty_layer(spark, workdir):
+    import os
+
+    from tests.docs import doc
+
+    # Made-up documents that all fail to parse, so bronze receives no file.
+    root = f"{workdir}/tables"
+    os.makedirs(root)
+    frame(spark, [doc(None, None, None, None, None, corrupt='{"id": "X')]).write.parquet(f"{root}/order_docs.parquet")
+    try:
+        batch.run_daily_batch(spark, root, lake=f"{workdir}/lake")
+        stopped = None
+    except batch.QualityGateError as err:
+        stopped = str(err)
+    assert stopped is not None and "bronze" in stopped
