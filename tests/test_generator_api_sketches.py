@@ -125,3 +125,22 @@ def test_missing_manifest_gives_empty_result(spark, tables_root, workdir):
     src = f"{tables_root}/odd"
     os.symlink(f"{src}/api_responses.parquet", f"{workdir}/api_responses.parquet")
     assert reports.fetch_order_details(spark, workdir).count() == 0
+
+
+def test_fetch_retries_rate_limited_requests(spark):
+    seen = set()
+
+    def flaky(order_id):
+        # Made-up API that rate-limits the first request for each id. Each task
+        # gets its own copy of `seen`; the retries of an id run in one task.
+        if order_id not in seen:
+            seen.add(order_id)
+            return 429, '{"name": "RATE_LIMIT_REACHED"}'
+        return 200, '{"id": "%s", "status": "CREATED", "purchase_units": [{"amount": {"currency_code": "USD", "value": "2.00"}}]}' % order_id
+
+    manifest = spark.createDataFrame([(f"R{i}", "d", "$2.00 USD", "CREATED") for i in range(6)],
+                                     "order_id string, description string, amount string, status string")
+    responses = api.fetch_orders(manifest, flaky, concurrency=2, retries=2, backoff_seconds=0.01)
+    assert responses.count() == 12
+    out = api.normalize_orders(manifest, responses).collect()
+    assert all(r["error"] is None and r["amount"] == "2.00" for r in out)
