@@ -14,6 +14,59 @@ from orderlake.functions import parse_instant, parse_money, payer_display_name,
 from orderlake.schemas import MONEY, SILVER_COLUMNS
 
 
+# Purchase-unit fields by short name, with their path inside a unit.
+UNIT_FIELDS = {
+    "description": "description",
+    "category": "category",
+    "quantity": "quantity",
+    "payment_method": "payment_method",
+    "currency_code": "amount.currency_code",
+    "value": "amount.value",
+    "item_currency": "amount.breakdown.item_total.currency_code",
+    "item_value": "amount.breakdown.item_total.value",
+}
+
+
+def narrow_units(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Documents whose purchase units carry only the named fields; others are null.
+
+    The unit array keeps its shape, so every silver expression works unchanged,
+    but it is rebuilt from one array per named field (``arrays_zip``). Spark
+    prunes such per-field arrays at the Parquet scan, which it cannot do for
+    several fields read through ``explode``: a roll-up by category then reads
+    the category and amount of each unit, not its long description.
+    """
+    wanted = set(fields) | {"value"}
+    unknown = wanted - set(UNIT_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown purchase-unit fields {sorted(unknown)}")
+    names = sorted(wanted)
+    zipped = F.arrays_zip(*[F.col(f"purchase_units.{UNIT_FIELDS[n]}").alias(n) for n in names])
+
+    def field(z, name, dtype):
+        return z[name] if name in wanted else F.lit(None).cast(dtype)
+
+    def rebuild(z):
+        return F.struct(
+            field(z, "description", "string").alias("description"),
+            field(z, "category", "string").alias("category"),
+            field(z, "quantity", "bigint").alias("quantity"),
+            field(z, "payment_method", "string").alias("payment_method"),
+            F.struct(
+                field(z, "currency_code", "string").alias("currency_code"),
+                field(z, "value", "string").alias("value"),
+                F.struct(
+                    F.struct(
+                        field(z, "item_currency", "string").alias("currency_code"),
+                        field(z, "item_value", "string").alias("value"),
+                    ).alias("item_total")
+                ).alias("breakdown"),
+            ).alias("amount"),
+        )
+
+    return docs.withColumn("purchase_units", F.transform(zipped, rebuild))
+
+
 def explode_units(docs: DataFrame, *keep: str, with_index: bool = False) -> DataFrame:
     """One row per purchase unit, the unit as ``u``.
 

@@ -22,17 +22,24 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
     return tables.order_docs(spark, root)
 
 
-def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_orders(_docs(spark, root))
+def _silver(spark: SparkSession, root: str, *unit_fields: str) -> DataFrame:
+    """Silver; with ``unit_fields``, only those purchase-unit fields are read."""
+    docs = _docs(spark, root)
+    if unit_fields:
+        docs = silver.narrow_units(docs, unit_fields)
+    return silver.silver_orders(docs)
+
 
+def _units(spark: SparkSession, root: str, *unit_fields: str) -> DataFrame:
+    """Silver's columns before units without an amount are dropped; for roll-ups.
 
-def _units(spark: SparkSession, root: str) -> DataFrame:
-    """Silver's columns before units without an amount are dropped; for roll-ups."""
-    return silver.silver_units(_docs(spark, root))
+    Only the amount and the named purchase-unit fields are read.
+    """
+    return silver.silver_units(silver.narrow_units(_docs(spark, root), unit_fields))
 
 
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.transactions_gold(_units(spark, root))
+    return reporting.transactions_gold(_units(spark, root, "currency_code", "payment_method"))
 
 
 # --- silver building blocks -----------------------------------------------------
@@ -91,11 +98,11 @@ def daily_revenue_legacy_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return gold.category_summary(_units(spark, root))
+    return gold.category_summary(_units(spark, root, "category"))
 
 
 def payment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return gold.payment_summary(_units(spark, root))
+    return gold.payment_summary(_units(spark, root, "payment_method"))
 
 
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +111,7 @@ def country_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_tables_long(spark: SparkSession, root: str) -> DataFrame:
     """All four gold roll-ups in one long table, from one pass over silver."""
-    return gold.gold_long(gold.stacked_rollup(_units(spark, root)))
+    return gold.gold_long(gold.stacked_rollup(_units(spark, root, "category", "payment_method")))
 
 
 def ranked_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +119,7 @@ def ranked_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return gold.gold_reconciliation(gold.stacked_rollup(_units(spark, root)))
+    return gold.gold_reconciliation(gold.stacked_rollup(_units(spark, root, "category", "payment_method")))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -124,15 +131,15 @@ def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_share(spark: SparkSession, root: str) -> DataFrame:
-    return gold.top_category_share(_units(spark, root))
+    return gold.top_category_share(_units(spark, root, "category"))
 
 
 def revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
-    return gold.revenue_by_currency(_units(spark, root))
+    return gold.revenue_by_currency(_units(spark, root, "currency_code"))
 
 
 def daily_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_category_revenue(_units(spark, root))
+    return gold.daily_category_revenue(_units(spark, root, "category"))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -192,11 +199,13 @@ def top_payers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return stats.approx_order_value_quantiles(_silver(spark, root))
+    return stats.approx_order_value_quantiles(_silver(spark, root, "category"))
 
 
 def unit_price_out_of_range(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.unit_price_out_of_range(_silver(spark, root), tables.product_catalog(spark, root))
+    return catalog.unit_price_out_of_range(
+        _silver(spark, root, "description", "item_value"), tables.product_catalog(spark, root)
+    )
 
 
 # --- landing history -------------------------------------------------------------

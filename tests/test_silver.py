@@ -116,3 +116,18 @@ def test_reports_prune_columns(spark, tables_root):
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     for unused in ("source_file", "landed_at", "corrupt_record", "intent", "email_address"):
         assert unused not in read_schema, read_schema
+
+
+def test_keyed_rollups_read_only_their_unit_fields(spark, tables_root):
+    from orderlake.plans import reports
+
+    root = f"{tables_root}/sf0.001"
+    for report, absent in (
+        (reports.category_summary, ("description", "payment_method", "quantity", "item_total")),
+        (reports.transactions_gold, ("description", "category", "quantity", "item_total")),
+        (reports.daily_revenue, ("description", "category", "payment_method", "currency_code")),
+    ):
+        plan = report(spark, root)._jdf.queryExecution().executedPlan().toString()
+        read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+        for field in absent:
+            assert field not in read_schema, (report.__name__, read_schema)
