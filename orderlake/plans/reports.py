@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import catalog, gold, history, payers, quality, reporting, silver, stats
+from orderlake.schemas import SILVER_COLUMNS
 from orderlake.session import configure
 from orderlake.sources import tables
 
@@ -70,7 +71,7 @@ def order_status_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recognized_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return silver.recognized_revenue(_silver(spark, root))
+    return silver.recognized_revenue(_silver(spark, root, "value"))
 
 
 def dropped_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +79,7 @@ def dropped_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_dates(spark: SparkSession, root: str) -> DataFrame:
-    return silver.order_dates(_silver(spark, root))
+    return silver.order_dates(_silver(spark, root, "value"))
 
 
 def silver_table(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +256,8 @@ def dq_bronze_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_silver_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dq_silver_checks(tables.lake_files(spark, root), _silver(spark, root))
+    sil = _silver(spark, root, "currency_code")
+    return quality.dq_silver_checks(tables.lake_files(spark, root), sil, list(SILVER_COLUMNS))
 
 
 def dq_gold_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -265,8 +267,10 @@ def dq_gold_checks(spark: SparkSession, root: str) -> DataFrame:
 def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
     """All twenty checks, run on the tables as they are (nothing written)."""
     docs = _docs(spark, root)
-    sil = silver.silver_orders(docs)
-    return quality.quality_suite(tables.lake_files(spark, root), docs, sil, gold.daily_revenue(sil))
+    sil = silver.silver_orders(silver.narrow_units(docs, ("currency_code",)))
+    return quality.quality_suite(
+        tables.lake_files(spark, root), docs, sil, gold.daily_revenue(sil), list(SILVER_COLUMNS)
+    )
 
 
 def dq_table_constraints(spark: SparkSession, root: str) -> DataFrame:
