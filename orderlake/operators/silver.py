@@ -27,44 +27,39 @@ UNIT_FIELDS = {
 }
 
 
-def narrow_units(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Documents whose purchase units carry only the named fields; others are null.
+# Types of the purchase-unit fields, for fields a narrowed unit does not carry.
+UNIT_TYPES = {name: ("bigint" if name == "quantity" else "string") for name in UNIT_FIELDS}
+
 
-    The unit array keeps its shape, so every silver expression works unchanged,
-    but it is rebuilt from one array per named field (``arrays_zip``). Spark
-    prunes such per-field arrays at the Parquet scan, which it cannot do for
-    several fields read through ``explode``: a roll-up by category then reads
-    the category and amount of each unit, not its long description.
+def narrow_units(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Documents whose purchase units carry only the named fields (and the amount).
+
+    The unit array is rebuilt from one array per field (``arrays_zip``), flat,
+    with the short field names of ``UNIT_FIELDS``. Spark prunes such per-field
+    arrays at the Parquet scan, which it cannot do for several fields read
+    through ``explode``: a roll-up by category then reads each unit's category
+    and amount, not its description or prices. The operators here read units
+    through ``unit_field``, which accepts either layout.
     """
-    wanted = set(fields) | {"value"}
-    unknown = wanted - set(UNIT_FIELDS)
+    names = sorted(set(fields) | {"value"})
+    unknown = set(names) - set(UNIT_FIELDS)
     if unknown:
         raise ValueError(f"unknown purchase-unit fields {sorted(unknown)}")
-    names = sorted(wanted)
     zipped = F.arrays_zip(*[F.col(f"purchase_units.{UNIT_FIELDS[n]}").alias(n) for n in names])
+    return docs.withColumn("purchase_units", zipped)
 
-    def field(z, name, dtype):
-        return z[name] if name in wanted else F.lit(None).cast(dtype)
-
-    def rebuild(z):
-        return F.struct(
-            field(z, "description", "string").alias("description"),
-            field(z, "category", "string").alias("category"),
-            field(z, "quantity", "bigint").alias("quantity"),
-            field(z, "payment_method", "string").alias("payment_method"),
-            F.struct(
-                field(z, "currency_code", "string").alias("currency_code"),
-                field(z, "value", "string").alias("value"),
-                F.struct(
-                    F.struct(
-                        field(z, "item_currency", "string").alias("currency_code"),
-                        field(z, "item_value", "string").alias("value"),
-                    ).alias("item_total")
-                ).alias("breakdown"),
-            ).alias("amount"),
-        )
-
-    return docs.withColumn("purchase_units", F.transform(zipped, rebuild))
+
+def unit_field(docs: DataFrame):
+    """Accessor ``name -> Column`` for a field of the exploded unit ``u``.
+
+    Works for units as landed (nested) and as narrowed by ``narrow_units``
+    (flat); a field a narrowed unit lacks reads as null.
+    """
+    element = docs.schema["purchase_units"].dataType.elementType
+    present = set(element.fieldNames())
+    if "amount" in present:
+        return lambda name: F.col(f"u.{UNIT_FIELDS[name]}")
+    return lambda name: F.col(f"u.{name}") if name in present else F.lit(None).cast(UNIT_TYPES[name])
 
 
 def explode_units(docs: DataFrame, *keep: str, with_index: bool = False) -> DataFrame:
@@ -84,20 +79,21 @@ def explode_units(docs: DataFrame, *keep: str, with_index: bool = False) -> Data
 
 def explode_purchase_units(docs: DataFrame) -> DataFrame:
     """Purchase units with their position and raw unit fields."""
+    u = unit_field(docs)
     units = explode_units(docs, "id", with_index=True)
     return units.select(
         F.col("id").alias("order_id"),
         F.col("unit_index").cast("int").alias("unit_index"),
-        F.col("u.description").alias("description"),
-        F.col("u.category").alias("category"),
-        F.col("u.quantity").alias("quantity"),
-        F.col("u.payment_method").alias("payment_method"),
-        F.col("u.amount.currency_code").alias("currency_code"),
-        F.col("u.amount.value").alias("amount_value"),
+        u("description").alias("description"),
+        u("category").alias("category"),
+        u("quantity").alias("quantity"),
+        u("payment_method").alias("payment_method"),
+        u("currency_code").alias("currency_code"),
+        u("value").alias("amount_value"),
     )
 
 
-def _flat_columns() -> list[Column]:
+def _flat_columns(u) -> list[Column]:
     """The sixteen renamed order, unit and payer fields, values as landed."""
     return [
         F.col("id").alias("order_id"),
@@ -105,13 +101,13 @@ def _flat_columns() -> list[Column]:
         F.col("intent"),
         F.col("create_time"),
         F.col("update_time"),
-        F.col("u.description").alias("product_name"),
-        F.col("u.category").alias("product_category"),
-        F.col("u.quantity").alias("quantity"),
-        F.col("u.payment_method").alias("payment_method"),
-        F.col("u.amount.currency_code").alias("currency"),
-        F.col("u.amount.value").alias("amount_text"),
-        F.col("u.amount.breakdown.item_total.value").alias("unit_price_text"),
+        u("description").alias("product_name"),
+        u("category").alias("product_category"),
+        u("quantity").alias("quantity"),
+        u("payment_method").alias("payment_method"),
+        u("currency_code").alias("currency"),
+        u("value").alias("amount_text"),
+        u("item_value").alias("unit_price_text"),
         F.col("payer.name.given_name").alias("given_name"),
         F.col("payer.name.surname").alias("surname"),
         F.col("payer.email_address").alias("payer_email"),
@@ -122,8 +118,9 @@ def _flat_columns() -> list[Column]:
 
 def flatten_orders(docs: DataFrame) -> DataFrame:
     """One row per purchase unit with order and payer fields, nothing parsed yet."""
+    u = unit_field(docs)
     return explode_units(docs, "id", "status", "intent", "create_time", "update_time", "payer").select(
-        *_flat_columns()
+        *_flat_columns(u)
     )
 
 
@@ -140,9 +137,10 @@ def parse_order_timestamps(docs: DataFrame) -> DataFrame:
 
 def cast_order_amounts(docs: DataFrame) -> DataFrame:
     """Each purchase unit's amount and unit-price text beside their exact values."""
+    u = unit_field(docs)
     units = explode_units(docs, "id", with_index=True)
-    amount = F.col("u.amount.value")
-    price = F.col("u.amount.breakdown.item_total.value")
+    amount = u("value")
+    price = u("item_value")
     return units.select(
         F.col("id").alias("order_id"),
         F.col("unit_index").cast("int").alias("unit_index"),
@@ -190,12 +188,13 @@ def purchase_unit_rows(docs: DataFrame, *extra: str, with_index: bool = False) -
     the silver columns, for jobs that need to know where a row came from.
     ``with_index`` adds ``unit_index`` (see ``explode_units``).
     """
+    u = unit_field(docs)
     units = explode_units(
         docs, "id", "status", "intent", "create_time", "update_time", "payer", *extra,
         with_index=with_index,
     )
     status = F.col("status")
-    amount = parse_money(F.col("u.amount.value"))
+    amount = parse_money(u("value"))
     completed = status_flag(status, "COMPLETED")
     return units.select(
         F.col("id").alias("order_id"),
@@ -203,13 +202,13 @@ def purchase_unit_rows(docs: DataFrame, *extra: str, with_index: bool = False) -
         F.col("intent"),
         parse_instant(F.col("create_time")).alias("created_at"),
         parse_instant(F.col("update_time")).alias("updated_at"),
-        F.col("u.description").alias("product_name"),
-        F.col("u.category").alias("product_category"),
-        F.col("u.quantity").alias("quantity"),
-        F.col("u.payment_method").alias("payment_method"),
-        F.col("u.amount.currency_code").alias("currency"),
+        u("description").alias("product_name"),
+        u("category").alias("product_category"),
+        u("quantity").alias("quantity"),
+        u("payment_method").alias("payment_method"),
+        u("currency_code").alias("currency"),
         amount.alias("total_amount"),
-        parse_money(F.col("u.amount.breakdown.item_total.value")).alias("unit_price"),
+        parse_money(u("item_value")).alias("unit_price"),
         payer_display_name(F.col("payer.name.given_name"), F.col("payer.name.surname")).alias(
             "payer_name"
         ),
@@ -219,7 +218,7 @@ def purchase_unit_rows(docs: DataFrame, *extra: str, with_index: bool = False) -
         completed.alias("is_completed"),
         status_flag(status, "REFUNDED").alias("is_refunded"),
         recognized_revenue_column(completed, amount).alias("revenue"),
-        F.col("u.amount.value").alias("amount_text"),
+        u("value").alias("amount_text"),
         *([F.col("unit_index").cast("int").alias("unit_index")] if with_index else []),
         *extra,
     )

@@ -36,7 +36,10 @@ def _units(spark: SparkSession, root: str, *unit_fields: str) -> DataFrame:
 
     Only the amount and the named purchase-unit fields are read.
     """
-    return silver.silver_units(silver.narrow_units(_docs(spark, root), unit_fields))
+    docs = _docs(spark, root)
+    if unit_fields:
+        docs = silver.narrow_units(docs, unit_fields)
+    return silver.silver_units(docs)
 
 
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
