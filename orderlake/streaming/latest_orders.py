@@ -47,12 +47,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
                         buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of landed documents into the latest-version table."""
-    incoming = order_versions(docs).withColumn("bucket", _bucket(buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    versions = incoming.drop("bucket")
+    versions = order_versions(docs)
     if _exists(spark, table_path):
+        # Only the buckets this batch touches are read and rewritten (at most
+        # ``buckets`` values come back to the driver).
+        incoming = versions.withColumn("bucket", _bucket(buckets))
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
         current = spark.read.schema(LATEST_ORDER).parquet(table_path).where(F.col("bucket").isin(touched))
         versions = versions.unionByName(as_versions(current.drop("bucket")))
     merged = latest_versions(versions).withColumn("bucket", _bucket(buckets))
