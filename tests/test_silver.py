@@ -131,3 +131,22 @@ def test_keyed_rollups_read_only_their_unit_fields(spark, tables_root):
         read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
         for field in absent:
             assert field not in read_schema, (report.__name__, read_schema)
+
+
+def test_empty_silver_edge_results(spark):
+    empty = silver.silver_orders(frame(spark, []))
+    kpis = gold.headline_kpis(empty).collect()
+    assert [tuple(r) for r in kpis] == [(None, 0, None)]
+    assert gold.top_category_share(empty).count() == 0
+    assert gold.daily_revenue(empty).count() == 0
+
+
+def test_share_is_null_when_all_revenue_is_zero(spark):
+    from tests.docs import doc, payer, unit
+
+    # Made-up orders, none completed, so completed revenue is zero everywhere.
+    rows = [doc("Z1", "CREATED", "2024-03-01T10:00:00Z", [unit("Books", "Credit Card", "USD", "5.00")], payer("A", "B", "US")),
+            doc("Z2", "CANCELLED", "2024-03-01T10:00:00Z", [unit("Food", "Credit Card", "USD", "7.00")], payer("A", "B", "US"))]
+    share = gold.top_category_share(silver.silver_orders(frame(spark, rows))).collect()
+    assert len(share) == 1 and share[0]["share_pct"] is None and share[0]["total_revenue"] == 0.0
+    assert share[0]["product_category"] == "Books"
