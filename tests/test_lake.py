@@ -153,3 +153,22 @@ def test_daily_run_stops_at_an_empty_layer(spark, workdir):
     except batch.QualityGateError as err:
         stopped = str(err)
     assert stopped is not None and "bronze" in stopped
+
+
+def test_list_lake_paths_and_layers(spark, tables_root, workdir):
+    from orderlake.operators import quality
+    from orderlake.sources.listing import list_lake
+
+    root = f"{tables_root}/sf0.001"
+    batch.silver_to_gold(spark, root, lake=workdir)
+    batch.land_bronze(spark, root, lake=workdir)
+    listing = list_lake(spark, workdir)
+    rows = listing.collect()
+    layers = {r["layer"] for r in rows}
+    assert layers == {"bronze", "silver", "gold"}
+    assert all(r["path"].startswith(r["layer"] + "/") for r in rows)
+    gold_paths = [r["path"] for r in rows if r["layer"] == "gold" and r["path"].endswith(".parquet")]
+    assert {p.split("/")[1] for p in gold_paths} == {"daily_revenue", "category_summary", "payment_summary", "country_summary"}
+    gate = {r["layer"]: r["passed"] for r in quality.dq_layer_gate(listing).collect()}
+    assert gate == {"bronze": True, "silver": True, "gold": True}
+    assert list_lake(spark, f"{workdir}/nowhere").count() == 0
