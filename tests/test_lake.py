@@ -172,3 +172,22 @@ def test_list_lake_paths_and_layers(spark, tables_root, workdir):
     gate = {r["layer"]: r["passed"] for r in quality.dq_layer_gate(listing).collect()}
     assert gate == {"bronze": True, "silver": True, "gold": True}
     assert list_lake(spark, f"{workdir}/nowhere").count() == 0
+
+
+def test_list_lake_reports_zero_byte_files(spark, workdir):
+    import os
+
+    from orderlake.operators import quality
+    from orderlake.sources.listing import list_lake
+
+    folder = f"{workdir}/bronze/transactions/year=2025/month=01"
+    os.makedirs(folder)
+    open(f"{folder}/retry.json", "w").close()
+    with open(f"{folder}/part-0.json", "w") as f:
+        f.write('{"id": "A1"}\n')
+    rows = {r["path"]: r["length"] for r in list_lake(spark, workdir, ("bronze",)).collect()}
+    assert rows == {"bronze/transactions/year=2025/month=01/retry.json": 0,
+                    "bronze/transactions/year=2025/month=01/part-0.json": 13}
+    checks = {r["check_name"]: (r["status"], r["observed"])
+              for r in quality.file_checks(list_lake(spark, workdir, ("bronze",)), "bronze").collect()}
+    assert checks["bronze_no_empty_files"] == ("FAIL", 1)
