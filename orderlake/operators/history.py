@@ -32,11 +32,6 @@ def duplicate_order_ids(silver: DataFrame) -> DataFrame:
 
 _VERSION_ORDER = ["order_id", "updated_at", "landed_at", "status"]
 
-_CHANGE_SCHEMA = (
-    "order_id string, from_status string, to_status string, changed_at timestamp, "
-    "kind string, part int, status string"
-)
-
 
 def order_status_history(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per status change between consecutive landed versions of an order.
@@ -44,68 +39,12 @@ def order_status_history(docs: DataFrame, partitions: int | None = None) -> Data
     Versions are the distinct (status, update instant, landing instant) of an
     id, ordered by update instant, landing instant and status, nulls first.
     Exact repeats collapse in the map-side distinct. The versions are then
-    range-partitioned and sorted on (id, version order), so one id with a huge
-    number of versions is split across tasks instead of landing in one window
-    partition. Each task finds the changes inside its sorted slice; changes
-    across slice boundaries come from a small table of every slice's first and
-    last version.
+    range-partitioned on (id, version order) into slices of similar size, so
+    one id with a huge number of versions is split across tasks instead of
+    landing in one window partition. Changes inside a slice come from a window
+    over the slice; changes across slice boundaries from a small table of every
+    slice's first and last version.
     """
-
-    # Defined here so it is shipped to executors by value, without the package.
-    def _changes_in_partition(batches):
-        """Status changes between consecutive versions of a sorted partition.
-
-        Also emits the partition's first and last version (``kind`` first / last) so
-        changes across partition boundaries can be found afterwards. Rows arrive
-        sorted by order id, then version order; batches are consecutive.
-        """
-        import pandas as pd
-
-        prev = None
-        first = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            if first is None:
-                first = batch.iloc[0]
-            ids = batch["order_id"]
-            statuses = batch["status"]
-            prev_ids = ids.shift(1)
-            prev_statuses = statuses.shift(1)
-            if prev is not None:
-                prev_ids.iloc[0] = prev["order_id"]
-                prev_statuses.iloc[0] = prev["status"]
-            changed = (ids == prev_ids) & prev_statuses.notna() & (statuses != prev_statuses)
-            out = pd.DataFrame(
-                {
-                    "order_id": ids[changed],
-                    "from_status": prev_statuses[changed],
-                    "to_status": statuses[changed],
-                    "changed_at": batch["updated_at"][changed],
-                    "kind": "change",
-                    "part": batch["part"][changed],
-                    "status": None,
-                }
-            )
-            if not out.empty:
-                yield out
-            prev = batch.iloc[-1]
-        if first is not None:
-            edges = []
-            for kind, row in (("first", first), ("last", prev)):
-                edges.append(
-                    {
-                        "order_id": row["order_id"],
-                        "from_status": None,
-                        "to_status": None,
-                        "changed_at": row["updated_at"],
-                        "kind": kind,
-                        "part": row["part"],
-                        "status": row["status"],
-                    }
-                )
-            yield pd.DataFrame(edges)
-
     versions = (
         _has_id(docs)
         .where(F.col("status").isNotNull())
@@ -118,36 +57,36 @@ def order_status_history(docs: DataFrame, partitions: int | None = None) -> Data
         .distinct()
     )
     n = partitions or versions.sparkSession.sparkContext.defaultParallelism
-    ordered = (
-        versions.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in _VERSION_ORDER])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in _VERSION_ORDER])
-        .withColumn("part", F.spark_partition_id())
-    )
-    found = ordered.mapInPandas(_changes_in_partition, _CHANGE_SCHEMA)
-    inside = found.where(F.col("kind") == "change")
-    edges = found.where(F.col("kind") != "change")
-    # Two rows per slice: pair each slice's first version with the previous
-    # non-empty slice's last version.
-    by_slice = Window.orderBy("part", F.when(F.col("kind") == "first", 0).otherwise(1))
-    stitched = edges.select(
-        "order_id",
-        "kind",
-        "status",
-        "changed_at",
-        F.lag("order_id").over(by_slice).alias("prev_id"),
-        F.lag("status").over(by_slice).alias("prev_status"),
-    ).where(
-        (F.col("kind") == "first")
-        & (F.col("prev_id") == F.col("order_id"))
-        & (F.col("prev_status") != F.col("status"))
-    )
-    across = stitched.select(
+    order = [F.col(c).asc_nulls_first() for c in _VERSION_ORDER]
+    sliced = versions.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id())
+
+    in_slice = Window.partitionBy("slice").orderBy(*order)
+    inside = sliced.select(
         "order_id",
-        F.col("prev_status").alias("from_status"),
+        F.lag("order_id").over(in_slice).alias("prev_id"),
+        F.lag("status").over(in_slice).alias("from_status"),
         F.col("status").alias("to_status"),
-        "changed_at",
+        F.col("updated_at").alias("changed_at"),
+    ).where((F.col("prev_id") == F.col("order_id")) & (F.col("from_status") != F.col("to_status")))
+
+    # Structs order field by field with nulls smallest, as the version order does.
+    version = F.struct(*_VERSION_ORDER)
+    edges = sliced.groupBy("slice").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    previous = F.lag("last").over(Window.orderBy("slice"))
+    across = (
+        edges.select("first", previous.alias("prev_last"))
+        .where(
+            (F.col("prev_last.order_id") == F.col("first.order_id"))
+            & (F.col("prev_last.status") != F.col("first.status"))
+        )
+        .select(
+            F.col("first.order_id").alias("order_id"),
+            F.col("prev_last.status").alias("from_status"),
+            F.col("first.status").alias("to_status"),
+            F.col("first.updated_at").alias("changed_at"),
+        )
     )
-    return inside.select("order_id", "from_status", "to_status", "changed_at").unionByName(across)
+    return inside.drop("prev_id").unionByName(across)
 
 
 def late_arrivals_by_day(docs: DataFrame) -> DataFrame:
