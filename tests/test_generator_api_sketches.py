@@ -144,3 +144,21 @@ def test_fetch_retries_rate_limited_requests(spark):
     assert responses.count() == 12
     out = api.normalize_orders(manifest, responses).collect()
     assert all(r["error"] is None and r["amount"] == "2.00" for r in out)
+
+
+def test_generated_lake_passes_every_check(spark, tables_root, workdir):
+    from orderlake.operators import quality
+    from orderlake.sources import bronze_lake
+    from orderlake.sources.listing import list_lake
+
+    batch.generate_and_land_orders(spark, f"{tables_root}/sf0.001", n=3000, lake=workdir)
+    written = batch.write_silver(bronze_lake.scan_bronze(spark, f"{workdir}/bronze"), f"{workdir}/silver/orders")
+    batch.write_gold(batch.read_silver(spark, written.path), f"{workdir}/gold")
+    results = quality.quality_suite(
+        list_lake(spark, workdir),
+        bronze_lake.scan_bronze(spark, f"{workdir}/bronze"),
+        batch.read_silver(spark, written.path),
+        spark.read.parquet(f"{workdir}/gold/daily_revenue"),
+    ).collect()
+    assert len(results) == 20
+    assert [r["check_name"] for r in results if r["status"] != "PASS"] == []
