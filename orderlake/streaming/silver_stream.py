@@ -4,6 +4,10 @@ The file source remembers which files it has read in the checkpoint, and the
 Parquet sink commits each batch's files in its own log, so a stop and restart,
 between or inside batches, loses and repeats nothing. With an ``availableNow``
 trigger the query processes every file present at start, in batches, and stops.
+
+The stream needs an append-only landing folder (``bronze_lake.write_bronze``
+with ``mode="append"``): landing that replaces a month rewrites its files, and
+the stream would read the rewritten documents again as new files.
 """
 
 from __future__ import annotations
