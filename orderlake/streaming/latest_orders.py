@@ -46,9 +46,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
                         buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of landed documents into the latest-version table."""
+    """Merge a batch of landed documents into the latest-version table.
+
+    The newest version per id is kept by a ``max`` combined map-side, so an id
+    with many versions is no hot spot. The merged rows (one per id) are then
+    spread by bucket, so each bucket is written by one task as a few large
+    files rather than one small file per task and bucket. Size ``buckets`` so a
+    bucket holds a few hundred megabytes.
+    """
     versions = order_versions(docs)
-    if _exists(spark, table_path):
+    replacing = _exists(spark, table_path)
+    if replacing:
         # Only the buckets this batch touches are read and rewritten (at most
         # ``buckets`` values come back to the driver).
         incoming = versions.withColumn("bucket", _bucket(buckets))
@@ -57,9 +65,10 @@ def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
             return
         current = spark.read.schema(LATEST_ORDER).parquet(table_path).where(F.col("bucket").isin(touched))
         versions = versions.unionByName(as_versions(current.drop("bucket")))
-    merged = latest_versions(versions).withColumn("bucket", _bucket(buckets))
-    # Cut lineage before overwriting: the merge reads the buckets it replaces.
-    merged = merged.checkpoint(eager=True)
+    merged = latest_versions(versions).withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket")
+    if replacing:
+        # Cut lineage before overwriting: the merge reads the buckets it replaces.
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
