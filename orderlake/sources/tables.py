@@ -77,10 +77,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     parsed and exploded by a single task; a round-robin exchange of that small
     input lets every slot share the row-level parsing.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): read as is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def order_docs(spark: SparkSession, root: str) -> DataFrame:
