@@ -131,7 +131,8 @@ def bronze_parse_failures(docs: DataFrame) -> DataFrame:
 
 def scan_bronze_month_rows(docs: DataFrame) -> DataFrame:
     """Document-level view of one month's landed documents."""
-    units = F.col("purchase_units")
+    # One per-field array has the units' count and nullness, and is all Spark reads.
+    units = F.col("purchase_units.category")
     return docs.select(
         "source_file",
         "id",
@@ -163,10 +164,9 @@ def order_versions(docs: DataFrame) -> DataFrame:
     orders structs field by field with nulls smallest, so ``max`` over versions
     picks the latest, and a null update instant is the oldest.
     """
-    units = F.col("purchase_units")
-    amounts = F.filter(
-        F.transform(units, lambda u: parse_money(u["amount"]["value"])), lambda a: a.isNotNull()
-    )
+    # The per-field array of amount texts: Spark reads only that column of the units.
+    units = F.col("purchase_units.amount.value")
+    amounts = F.filter(F.transform(units, parse_money), lambda a: a.isNotNull())
     gross = F.when(
         F.size(amounts) > 0,
         F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda acc, a: acc + a),
