@@ -50,7 +50,8 @@ def _transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_purchase_units(spark: SparkSession, root: str) -> DataFrame:
-    return silver.explode_purchase_units(_docs(spark, root))
+    fields = ("description", "category", "quantity", "payment_method", "currency_code")
+    return silver.explode_purchase_units(silver.narrow_units(_docs(spark, root), fields))
 
 
 def flatten_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def parse_order_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cast_order_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return silver.cast_order_amounts(_docs(spark, root))
+    return silver.cast_order_amounts(silver.narrow_units(_docs(spark, root), ("item_value",)))
 
 
 def payer_full_name(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +79,7 @@ def recognized_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
-    return silver.dropped_incomplete_rows(_docs(spark, root))
+    return silver.dropped_incomplete_rows(silver.narrow_units(_docs(spark, root), ()))
 
 
 def order_dates(spark: SparkSession, root: str) -> DataFrame:
