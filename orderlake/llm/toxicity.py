@@ -154,9 +154,10 @@ def score(found: list[tuple[str, float]]) -> float:
     return 1 - clean
 
 
-def _stems(text: str | None) -> list[bytes]:
+def stem_counts(text: str | None) -> Counter[bytes]:
+    """How many different words of a text begin with each stem."""
     words = set((text or "").lower().encode("utf-8", "replace").translate(_WORDS).split())
-    return list({word[:n] for word in words for n in STEM if n <= len(word)})
+    return Counter(word[:n] for word in words for n in STEM if n <= len(word))
 
 
 def learn_stems(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
@@ -165,8 +166,7 @@ def learn_stems(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOX
 
     ``labels`` has doc_id and toxic (1 or 0) and only rows that may be learned
     from; of each kind, the documents with the smallest hashes of their ids are
-    used, up to the given numbers. Copies and near copies count once. A stem is kept
-    when it occurs in enough toxic documents and hardly any clean one.
+    used, up to the given numbers. Copies and near copies count once.
     """
     order = F.xxhash64("doc_id")
     sample = (labels.where("toxic = 1").orderBy(order).limit(toxic_sample)
@@ -175,31 +175,41 @@ def learn_stems(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOX
     texts = documents.join(F.broadcast(sample), documents["doc_id"] == sample["_id"]).select("text", "toxic")
 
     def describe(rows: dict[str, list]) -> dict[str, list]:
-        stems = [_stems(text) for text in rows["text"]]
-        return {"toxic": rows["toxic"], "stems": stems,
-                "sketch": [min(map(xxhash.xxh32_intdigest, found), default=0) for found in stems]}
+        counts = [stem_counts(text) for text in rows["text"]]
+        return {"toxic": rows["toxic"],
+                "stems": [[{"stem": stem, "again": int(n > 1)} for stem, n in found.items()] for found in counts],
+                "sketch": [min(map(xxhash.xxh32_intdigest, found), default=0) for found in counts]}
 
-    each = (by_batch(texts, describe, "toxic int, stems array<binary>, sketch long")
+    each = (by_batch(texts, describe, "toxic int, stems array<struct<stem:binary,again:int>>, sketch long")
             .dropDuplicates(["toxic", "sketch"]))
-    counts = (each.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-              .where("toxic >= 4 and clean <= 0.02 * toxic").collect())
-    return choose_stems([(bytes(row["stem"]), row["toxic"], row["clean"]) for row in counts])
-
-
-def choose_stems(counts: list[tuple[bytes, int, int]]) -> dict[bytes, float]:
-    """Of stems with counts of toxic and clean documents, the frequent ones.
-
-    By chance alone, rare words also occur only in toxic documents; a stem must
-    therefore reach a tenth of the count of the fifth most frequent one. Longer
-    stems that a shorter one covers are left out.
+    clean = 1 - F.col("toxic")
+    counts = each.select("toxic", F.inline("stems")).groupBy("stem").agg(
+        F.sum("toxic").alias("toxic"), F.sum(clean).alias("clean"),
+        F.sum(F.col("toxic") * F.col("again")).alias("toxic_again"), F.sum(clean * F.col("again")).alias("clean_again"))
+    likely = counts.where("toxic >= 4 and toxic >= clean").collect()
+    return choose_stems({bytes(row["stem"]): tuple(row[1:]) for row in likely})
+
+
+def choose_stems(counts: dict[bytes, tuple[int, int, int, int]]) -> dict[bytes, float]:
+    """Stems that mark toxic documents, with the certainty that one match gives.
+
+    ``counts`` has for each stem the toxic and clean documents with a word of it, and
+    those with several. By chance, many rare words occur only in toxic documents, so a
+    stem must be nearly free of clean ones and about as frequent as the best, or
+    come in several forms mostly in toxic ones. A stem that clean documents share
+    counts for less than its precision: it takes more than one match to convince.
+    Longer stems that a shorter one covers are left out.
     """
-    tops = sorted((toxic for _, toxic, _ in counts), reverse=True)
-    least = max(4, 0.1 * tops[min(4, len(tops) - 1)]) if tops else 0
+    pure = {stem: toxic for stem, (toxic, clean, _, _) in counts.items() if toxic >= 4 and clean <= 0.02 * toxic}
+    tops = sorted(pure.values(), reverse=True)[:5]
+    good = {stem for stem, toxic in pure.items() if toxic >= 0.3 * tops[-1]}
+    good |= {stem for stem, (toxic, clean, again, clean_again) in counts.items()
+             if again >= 6 and clean_again <= 0.25 * again and toxic >= clean}
     kept: dict[bytes, float] = {}
-    for stem, toxic, clean in sorted(counts, key=lambda x: len(x[0])):
-        if toxic >= least and not any(stem[:n] in kept for n in STEM):
-            kept[stem] = (toxic + 0.5) / (toxic + clean + 1)
+    for stem in sorted(good, key=lambda stem: (len(stem), stem)):
+        if not any(stem[:n] in kept for n in STEM):
+            toxic, clean = counts[stem][:2]
+            kept[stem] = ((toxic + 0.5) / (toxic + clean + 1)) ** 2
     return kept
 
 

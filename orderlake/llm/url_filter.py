@@ -25,7 +25,7 @@ RULES = {
 SAMPLE, TREES, DEPTH = 20_000, 8, 4
 
 FEATURES = ("length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "labels", "hyphens",
-            "suffix_share", "site_share")
+            "suffix_share", "section_share")
 
 _AUTHORITY = r"(?s)^.*?://([^/?#]*)"
 _PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
@@ -67,8 +67,10 @@ def entropy(text: Column) -> Column:
 def lexical_features(pages: DataFrame) -> DataFrame:
     """Add FEATURES to rows with url, host and path.
 
-    Suffix statistics are the shares of all rows that end in the host's last label
-    and in its last two labels.
+    The last two are shares of all rows: those whose path ends alike (in the same file
+    suffix, a slash or neither) and those whose path starts with the same part. Hosts have
+    no such feature: rules already judge by host, and labels from rules would only
+    teach the trees which hosts have one.
     """
     url = F.coalesce("url", F.lit(""))
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
@@ -81,14 +83,15 @@ def lexical_features(pages: DataFrame) -> DataFrame:
         "parameters": F.size(F.filter(F.split(query, "&"), lambda part: part != "")),
         "labels": F.size(F.split("host", r"\.")),
         "hyphens": F.length(F.regexp_replace("host", "[^-]", "")),
-        "_suffix": F.substring_index("host", ".", -1), "_site": F.substring_index("host", ".", -2),
+        "_suffix": F.regexp_extract("path", r"(/|\.[0-9A-Za-z]{1,8})$", 1),
+        "_section": F.coalesce(F.get(F.split("path", "/"), F.lit(1)), F.lit("")),
     })
     total = pages.agg(F.count("*").alias("_total"))
-    for key, share in (("_suffix", "suffix_share"), ("_site", "site_share")):
+    for key, share in (("_suffix", "suffix_share"), ("_section", "section_share")):
         counts = rows.groupBy(key).agg(F.count("*").alias("_n")).join(F.broadcast(total)).select(
             key, (F.col("_n") / F.col("_total")).alias(share))
         rows = rows.join(counts, key)
-    return rows.withColumns({name: F.col(name).cast("double") for name in FEATURES}).drop("_suffix", "_site")
+    return rows.withColumns({name: F.col(name).cast("double") for name in FEATURES}).drop("_suffix", "_section")
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE, trees: int = TREES, depth: int = DEPTH) -> GBTClassificationModel | None:
