@@ -20,8 +20,9 @@ END = 0
 #: Words remembered by a worker before it starts afresh.
 REMEMBERED = 400_000
 
-#: White space other than single spaces and line feeds, or the character used as a mark.
-_UNEVEN = re.compile(r"[^\S \n]|[ \n][ \n]|\x00")
+#: White space other than single spaces and line feeds, and the character used as a mark.
+_UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0", *(
+    char for char in map(chr, range(0x3001)) if char.isspace() and char not in " \n"))
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -54,7 +55,7 @@ class Encoder:
 
     @staticmethod
     def _words(text: str) -> list[str]:
-        if _UNEVEN.search(text):
+        if any(map(text.__contains__, _UNEVEN)):
             return _WORD_START.split(text)
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
