@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A full instant: date, time with optional 1-6 fraction digits, then Z or +hh:mm / -hh:mm.
-_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 # A bare calendar date, which denotes midnight UTC.
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
-
 
 def unit_price_out_of_range(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogue product: units sold, and those priced below or above its range.
 
-    Product names match exactly. The catalogue is broadcast after a size check,
-    so the silver side is never shuffled for the join; the per-product counts
-    are then combined map-side.
+    Product names match exactly. Spark broadcasts the catalogue when it is small;
+    the per-product counts are combined map-side.
     """
     ranges = catalog.select("product_name", "min_price", "max_price")
     sold = silver.where(F.col("unit_price").isNotNull()).select("product_name", "unit_price")
-    matched = sold.join(bounded_broadcast(ranges), "product_name")
+    matched = sold.join(ranges, "product_name")
     price = F.col("unit_price").cast("double")
     counts = matched.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("units"),

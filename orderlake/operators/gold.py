@@ -41,7 +41,7 @@ def exact_measures(legacy_refund_count: bool = False) -> list[Column]:
     return [
         F.count("total_amount").alias(_N),
         F.sum("total_amount").alias(_GROSS),
-        F.sum("revenue").alias(_NET),
+        F.sum(F.when(has_amount, F.col("revenue"))).alias(_NET),
         refunds.alias(_REFUNDS),
     ]
 

@@ -30,20 +30,18 @@ def duplicate_order_ids(silver: DataFrame) -> DataFrame:
     return agg.where(F.col("silver_rows") > 1)
 
 
-_VERSION_ORDER = ["order_id", "updated_at", "landed_at", "status"]
+_VERSION_ORDER = ["updated_at", "landed_at", "status"]
 
 
-def order_status_history(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+def order_status_history(docs: DataFrame) -> DataFrame:
     """One row per status change between consecutive landed versions of an order.
 
     Versions are the distinct (status, update instant, landing instant) of an
     id, ordered by update instant, landing instant and status, nulls first.
-    Exact repeats collapse in the map-side distinct. The versions are then
-    range-partitioned on (id, version order) into slices of similar size, so
-    one id with a huge number of versions is split across tasks instead of
-    landing in one window partition. Changes inside a slice come from a window
-    over the slice; changes across slice boundaries from a small table of every
-    slice's first and last version.
+    Exact repeats collapse in the map-side distinct. The versions of an id are
+    sliced by the day of their update, so an id with a huge number of versions is
+    split across tasks. A window per slice finds the changes inside it; the changes
+    between slices come from each slice's first and last version, one row per day.
     """
     versions = (
         _has_id(docs)
@@ -55,38 +53,28 @@ def order_status_history(docs: DataFrame, partitions: int | None = None) -> Data
             "landed_at",
         )
         .distinct()
+        .withColumn("day", utc_date(F.col("updated_at")))
     )
-    n = partitions or versions.sparkSession.sparkContext.defaultParallelism
-    order = [F.col(c).asc_nulls_first() for c in _VERSION_ORDER]
-    sliced = versions.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id())
-
-    in_slice = Window.partitionBy("slice").orderBy(*order)
-    inside = sliced.select(
+    in_day = Window.partitionBy("order_id", "day").orderBy(
+        *[F.col(c).asc_nulls_first() for c in _VERSION_ORDER]
+    )
+    inside = versions.select(
         "order_id",
-        F.lag("order_id").over(in_slice).alias("prev_id"),
-        F.lag("status").over(in_slice).alias("from_status"),
+        F.lag("status").over(in_day).alias("from_status"),
         F.col("status").alias("to_status"),
         F.col("updated_at").alias("changed_at"),
-    ).where((F.col("prev_id") == F.col("order_id")) & (F.col("from_status") != F.col("to_status")))
-
+    )
     # Structs order field by field with nulls smallest, as the version order does.
     version = F.struct(*_VERSION_ORDER)
-    edges = sliced.groupBy("slice").agg(F.min(version).alias("first"), F.max(version).alias("last"))
-    previous = F.lag("last").over(Window.orderBy("slice"))
-    across = (
-        edges.select("first", previous.alias("prev_last"))
-        .where(
-            (F.col("prev_last.order_id") == F.col("first.order_id"))
-            & (F.col("prev_last.status") != F.col("first.status"))
-        )
-        .select(
-            F.col("first.order_id").alias("order_id"),
-            F.col("prev_last.status").alias("from_status"),
-            F.col("first.status").alias("to_status"),
-            F.col("first.updated_at").alias("changed_at"),
-        )
+    edges = versions.groupBy("order_id", "day").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("order_id").orderBy(F.col("day").asc_nulls_first()))
+    between = edges.select(
+        "order_id",
+        previous["status"].alias("from_status"),
+        F.col("first.status").alias("to_status"),
+        F.col("first.updated_at").alias("changed_at"),
     )
-    return inside.drop("prev_id").unionByName(across)
+    return inside.unionByName(between).where(F.col("from_status") != F.col("to_status"))
 
 
 def late_arrivals_by_day(docs: DataFrame) -> DataFrame:
@@ -148,8 +136,12 @@ def month_folder(year: int, month: int) -> str:
     return f"year={year:04d}/month={month:02d}"
 
 
+# Where landed files lie, from the lake's root.
+LANDING_FOLDER = "bronze/transactions"
+
+
 def in_month(source_file: Column, year: int, month: int) -> Column:
-    return source_file.contains(f"/{month_folder(year, month)}/")
+    return source_file.startswith(f"{LANDING_FOLDER}/{month_folder(year, month)}/")
 
 
 # --- latest version of each order -------------------------------------------------

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import utc_date
@@ -156,25 +156,22 @@ def layer_row_counts(spark: SparkSession, root: str, lake: str | None = None) ->
 # --- incremental gold -----------------------------------------------------------
 
 
-def affected_daily_revenue(silver_rows: DataFrame, since: datetime | str) -> DataFrame:
-    """Daily revenue recomputed for the order days touched by documents landed after ``since``.
+def _instant(value: datetime | str) -> Column:
+    """A moment given as a datetime or as ISO-8601 text; other text is an error."""
+    return F.lit(datetime.fromisoformat(value) if isinstance(value, str) else value)
 
-    ``silver_rows`` must carry ``landed_at``; it may be silver or
-    ``silver.silver_units`` (only rows with an amount count or touch a day).
-    One aggregation over silver both
-    recomputes every day's measures (over all its rows, old and new) and flags
-    the days holding a newly landed row; only flagged days are kept. There is
-    no join, so a day holding a large share of rows is combined map-side like
-    any other key.
+
+def affected_daily_revenue(docs: DataFrame, since: datetime | str) -> DataFrame:
+    """Daily revenue of the order days touched by documents landed after ``since``.
+
+    The days come from the new documents alone, so the landing time is pushed down to
+    their scan. Only rows of those days are then aggregated, old and new ones.
     """
-    cutoff = F.lit(since.isoformat() if isinstance(since, datetime) else since).try_cast("timestamp")
-    dated = silver_rows.withColumn("order_date", utc_date(F.col("created_at"))).withColumn(
-        "_new", (F.col("landed_at") > cutoff) & F.col("total_amount").isNotNull()
-    )
-    totals = dated.groupBy("order_date").agg(
-        *gold.exact_measures(), F.max(F.col("_new")).alias("_touched")
-    ).where(F.col("_touched") & (F.col("_n") > 0))
-    return gold.daily_measures(totals)
+    dated = lambda rows: silver.silver_units(rows, "landed_at").withColumn("order_date", utc_date(F.col("created_at")))
+    new = dated(docs.where(F.col("landed_at") > _instant(since)))
+    days = new.where(F.col("total_amount").isNotNull()).select(F.col("order_date").alias("_day")).distinct()
+    rows = dated(docs)
+    return gold.daily_revenue(rows.join(days, rows["order_date"].eqNullSafe(days["_day"]), "left_semi"))
 
 
 # Default cutoff of the incremental refresh: documents landed in the last quarter
@@ -182,23 +179,38 @@ def affected_daily_revenue(silver_rows: DataFrame, since: datetime | str) -> Dat
 DEFAULT_REFRESH_SINCE = "2025-10-01T00:00:00Z"
 
 
-def incremental_gold_refresh(spark: SparkSession, root: str, since: datetime | str = DEFAULT_REFRESH_SINCE) -> DataFrame:
-    """The daily revenue rows to replace after files landed after ``since``."""
+def incremental_gold_refresh(spark: SparkSession, root: str, since: datetime | str = DEFAULT_REFRESH_SINCE,
+                             table_path: str | None = None) -> DataFrame:
+    """Refresh the daily_revenue table after files landed after ``since``; returns the changed days.
+
+    ``table_path`` is a table written by :func:`write_daily_revenue`. Without one, it is
+    first built from the documents that had landed by then.
+    """
     configure(spark)
     docs = tables.order_docs(spark, root)
-    return affected_daily_revenue(silver.silver_units(docs, "landed_at"), since)
+    if table_path is None:
+        table_path = f"{scratch_dir(spark, 'daily')}/daily_revenue"
+        before = docs.where(F.col("landed_at") <= _instant(since))
+        write_daily_revenue(gold.daily_revenue(silver.silver_units(before)), table_path)
+    changed = affected_daily_revenue(docs, since).checkpoint()
+    merge_daily_revenue(spark, table_path, changed)
+    merged = spark.read.schema(changed.schema).parquet(table_path)
+    days = changed.select(F.col("order_date").alias("_day"))
+    return merged.join(days, merged["order_date"].eqNullSafe(days["_day"]), "left_semi").select(*changed.columns)
+
+
+def write_daily_revenue(days: DataFrame, table_path: str) -> None:
+    """Write a daily_revenue table in one folder per day, as merges need it."""
+    days.repartition("order_date").write.partitionBy("order_date").parquet(table_path)
 
 
 def merge_daily_revenue(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
-    """Replace only the changed days in a written daily_revenue table.
+    """Replace only the changed days of a table in one folder per day.
 
-    The merged table is checkpointed to the shared checkpoint folder before the
-    overwrite, so the write never reads the files it is replacing.
+    Other days' files stay as they are, and a failed run leaves every day whole.
     """
-    current = spark.read.parquet(table_path)
-    keep = current.join(changed.select("order_date"), current["order_date"].eqNullSafe(changed["order_date"]), "left_anti")
-    merged = keep.unionByName(changed).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
+    (changed.repartition("order_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(table_path))
 
 
 # --- landing, quarantine, samples -------------------------------------------------
@@ -286,13 +298,6 @@ class QualityGateError(RuntimeError):
     """Raised when the daily run's quality suite reports a failed check."""
 
 
-def gate_layers(files: DataFrame) -> None:
-    """Stop at the first lake layer without data files."""
-    for row in quality.dq_layer_gate(files).collect():
-        if not row["passed"]:
-            raise QualityGateError(f"layer {row['layer']} has no data files")
-
-
 def _gate_layer(spark: SparkSession, lake: str, layer: str) -> None:
     """Stop the run when a layer just written holds no data file."""
     files = quality.dq_layer_gate(list_lake(spark, lake, (layer,)))

@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import catalog, gold, history, payers, quality, reporting, silver, stats
-from orderlake.schemas import SILVER_COLUMNS
 from orderlake.session import configure
 from orderlake.sources import tables
 
@@ -261,7 +260,7 @@ def dq_bronze_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_silver_checks(spark: SparkSession, root: str) -> DataFrame:
     sil = _silver(spark, root, "currency_code")
-    return quality.dq_silver_checks(tables.lake_files(spark, root), sil, list(SILVER_COLUMNS))
+    return quality.dq_silver_checks(tables.lake_files(spark, root), sil, sil.columns)
 
 
 def dq_gold_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +272,7 @@ def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     sil = silver.silver_orders(silver.narrow_units(docs, ("currency_code",)))
     return quality.quality_suite(
-        tables.lake_files(spark, root), docs, sil, gold.daily_revenue(sil), list(SILVER_COLUMNS)
+        tables.lake_files(spark, root), docs, sil, gold.daily_revenue(sil), sil.columns
     )
 
 

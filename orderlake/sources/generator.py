@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.schemas import MONEY, PAYMENT_METHODS
 
 # Status probabilities of the order source, in order.
@@ -81,7 +80,7 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int,
         (F.floor(_draw(seed, "update") * 60) + 1).cast("long").alias("_minutes"),
         _pick(_draw(seed, "country"), PAYER_COUNTRIES).alias("country_code"),
     )
-    joined = drawn.join(bounded_broadcast(products), "product_index")
+    joined = drawn.join(products, "product_index")
     cents = F.col("lo") + F.floor(F.col("_price_draw") * (F.col("hi") - F.col("lo") + 1)).cast("long")
     unit_price = (cents.cast("decimal(18,0)") / F.lit(100)).cast(MONEY)
     return joined.select(

@@ -29,6 +29,7 @@ LATEST_ORDER = T.StructType(
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("unit_count", T.IntegerType()),
         T.StructField("gross_amount", T.DecimalType(18, 2)),
+        T.StructField("bucket_count", T.IntegerType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
@@ -50,8 +51,9 @@ def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
 
     The newest version per id is kept by a ``max`` combined map-side, so an id
     with many versions is no hot spot. The merged rows (one per id) are then
-    spread by bucket, so each bucket is written by one task as a few large
-    files rather than one small file per task and bucket. Size ``buckets`` so a
+    gathered by bucket in partitions of even size, so buckets consist of a few large
+    files. Every row carries the table's bucket count; a merge with another count is
+    refused, since it would look for an order in the wrong bucket. Size ``buckets`` so a
     bucket holds a few hundred megabytes.
     """
     versions = order_versions(docs)
@@ -60,12 +62,17 @@ def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
         # Only the buckets this batch touches are read and rewritten (at most
         # ``buckets`` values come back to the driver).
         incoming = versions.withColumn("bucket", _bucket(buckets))
+        written = spark.read.schema(LATEST_ORDER).parquet(table_path).select("bucket_count").first()
+        if written and written[0] != buckets:
+            raise ValueError(f"the table has {written[0]} buckets, not {buckets}")
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
         current = spark.read.schema(LATEST_ORDER).parquet(table_path).where(F.col("bucket").isin(touched))
-        versions = versions.unionByName(as_versions(current.drop("bucket")))
-    merged = latest_versions(versions).withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket")
+        versions = versions.unionByName(as_versions(current.drop("bucket", "bucket_count")))
+    merged = (latest_versions(versions)
+              .withColumns({"bucket_count": F.lit(buckets), "bucket": _bucket(buckets)})
+              .hint("rebalance", "bucket"))
     if replacing:
         # Cut lineage before overwriting: the merge reads the buckets it replaces.
         merged = merged.checkpoint(eager=True)
@@ -78,7 +85,7 @@ def merge_latest_orders(spark: SparkSession, table_path: str, docs: DataFrame,
 
 
 def read_latest_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(LATEST_ORDER).parquet(table_path).drop("bucket")
+    return spark.read.schema(LATEST_ORDER).parquet(table_path).drop("bucket", "bucket_count")
 
 
 def run_latest_orders_stream(spark: SparkSession, bronze_root: str, table_path: str, checkpoint: str,

@@ -13,7 +13,6 @@ the stream would read the rewritten documents again as new files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators.silver import silver_orders
 from orderlake.sources.bronze_lake import CORRUPT_COLUMN, LANDED_DOCUMENT
@@ -22,6 +21,10 @@ from orderlake.sources.bronze_lake import CORRUPT_COLUMN, LANDED_DOCUMENT
 # work and memory of a batch while keeping per-batch commit overhead small.
 FILES_PER_BATCH = 512
 
+# The file source ignores files older than this against the newest it has seen. Backfills and
+# copies keep old modification times, so no landed file may ever count as too old.
+KEEP_FILES = "36500d"
+
 
 def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed JSON documents as a stream, oldest files first."""
@@ -31,6 +34,7 @@ def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int =
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", KEEP_FILES)
         .json(f"{bronze_root.rstrip('/')}/transactions/*/*/*.json")
     )
 
@@ -68,8 +72,3 @@ def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     from orderlake.schemas import SILVER
 
     return spark.read.schema(SILVER).parquet(silver_root).select(*STREAM_SILVER_COLUMNS)
-
-
-def silver_multiset_key(df: DataFrame) -> DataFrame:
-    """Rows with their multiplicity, for comparing two silver tables as multisets."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -1,6 +1,7 @@
 """Landing, scanning and writing layers round-trip and can be rerun safely."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -86,9 +87,11 @@ def test_merge_daily_revenue_replaces_touched_days(spark, tables_root, workdir):
     root = f"{tables_root}/sf0.001"
     full = reports.daily_revenue(spark, root)
     stale = full.withColumn("total_orders", F.lit(-1).cast("bigint"))
-    stale.write.parquet(f"{workdir}/daily")
-    changed = batch.incremental_gold_refresh(spark, root, since="2025-01-01T00:00:00Z")
-    batch.merge_daily_revenue(spark, f"{workdir}/daily", changed)
+    batch.write_daily_revenue(stale, f"{workdir}/daily")
+    files = lambda: {str(path) for path in Path(f"{workdir}/daily").rglob("*.parquet")}
+    old = files()
+    changed = batch.incremental_gold_refresh(spark, root, since="2025-11-01T00:00:00Z", table_path=f"{workdir}/daily")
+    assert 0 < changed.count() < full.count() and len(old & files()) == full.count() - changed.count()
     merged = spark.read.parquet(f"{workdir}/daily")
     assert merged.count() == full.count()
     assert merged.where("total_orders = -1").count() == full.count() - changed.count()
@@ -130,11 +133,10 @@ def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, wo
     since = "2025-09-15T00:00:00Z"
     docs = tables.order_docs(spark, root)
     before = docs.where(F.col("landed_at") <= F.lit(since).try_cast("timestamp"))
-    gold.daily_revenue(silver.silver_orders(before)).write.parquet(f"{workdir}/daily")
-    changed = batch.incremental_gold_refresh(spark, root, since=since)
-    batch.merge_daily_revenue(spark, f"{workdir}/daily", changed)
-    merged = spark.read.parquet(f"{workdir}/daily")
+    batch.write_daily_revenue(gold.daily_revenue(silver.silver_orders(before)), f"{workdir}/daily")
+    batch.incremental_gold_refresh(spark, root, since=since, table_path=f"{workdir}/daily").count()
     full = reports.daily_revenue(spark, root)
+    merged = spark.read.parquet(f"{workdir}/daily").select(*full.columns)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orderlake.operators import gold, quality, reporting, silver
 from tests.docs import doc, edge_documents, frame, payer, unit
 
@@ -135,7 +137,14 @@ def test_status_history_splits_a_hot_order(spark):
         for j in range(3):
             t = (base + dt.timedelta(days=k, minutes=j)).strftime("%Y-%m-%dT%H:%M:%SZ")
             rows.append(doc(f"O{k}", statuses[(k + j) % 2], t, None, None, update_time=t, landed_at=base))
-    got = history.order_status_history(frame(spark, rows), partitions=9).collect()
+    docs = frame(spark, rows).cache()
+    got = history.order_status_history(docs).collect()
+    reuse = "spark.sql.exchange.reuse"
+    spark.conf.set(reuse, "false")
+    try:
+        assert sorted(history.order_status_history(docs.repartition(7)).collect(), key=str) == sorted(got, key=str)
+    finally:
+        spark.conf.unset(reuse)
 
     versions = sorted({(r["id"], r["update_time"], r["landed_at"], r["status"]) for r in rows})
     want = []
@@ -143,3 +152,29 @@ def test_status_history_splits_a_hot_order(spark):
         if a[0] == b[0] and a[3] != b[3]:
             want.append((b[0], a[3], b[3], dt.datetime.strptime(b[1], "%Y-%m-%dT%H:%M:%SZ")))
     assert sorted((r["order_id"], r["from_status"], r["to_status"], r["changed_at"]) for r in got) == sorted(want)
+
+
+def test_bodies_with_trailing_text_are_no_objects(spark):
+    from orderlake.operators.quality import api_body_flags
+
+    # Made-up response bodies.
+    bodies = ['{"id": 1}', ' {"id": 1} \n', '{"id": 1} x', '{"id": 1}, {"id": 2}', "[]", "", None, '{"id": ']
+    got = spark.createDataFrame([(body,) for body in bodies], "body string").select(
+        api_body_flags(F.col("body"))["is_object"]).collect()
+    assert [row[0] for row in got] == [True, True] + [False] * 6
+
+
+def test_instants_end_with_the_text(spark):
+    from orderlake.functions import parse_instant
+
+    texts = ["2025-01-01T00:00:00Z", "2025-01-01T00:00:00Z\n", "2025-01-01", "2025-01-01\n"]
+    got = spark.createDataFrame([(text,) for text in texts], "t string").select(parse_instant(F.col("t"))).collect()
+    assert [row[0] is None for row in got] == [False, True, False, True]
+
+
+def test_kpis_without_a_usable_amount_are_null(spark):
+    from orderlake.operators import gold, silver
+
+    rows = [doc("A", "COMPLETED", "2025-01-01T00:00:00Z", [unit("Books", "Credit Card", "USD", "abc")], payer("A", "B", "US"))]
+    got = gold.headline_kpis(silver.silver_units(frame(spark, rows))).first()
+    assert (got["total_revenue"], got["total_orders"], got["avg_order_value"]) == (None, 0, None)

@@ -1,7 +1,11 @@
 """Streams and merges end equal to the batch result, across restarts and replays."""
 
 import datetime as dt
+import os
+import time
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import history, silver
@@ -103,3 +107,25 @@ def test_daily_revenue_stream_survives_a_crash_inside_a_batch(spark, tables_root
     daily_revenue_stream.run_daily_revenue_stream(*args, files_per_batch=8)
     got = daily_revenue_stream.read_daily_revenue(spark, f"{workdir}/daily")
     assert _same(got, reports.daily_revenue(spark, root))
+
+
+def test_streams_read_files_with_old_times(spark, tables_root, workdir):
+    docs = bronze_lake.with_ingest_month(bronze_lake.landable(tables.order_docs(spark, f"{tables_root}/odd")))
+    first = docs.where("landed_at < '2025-06-01'")
+    bronze_lake.write_bronze(first, f"{workdir}/bronze", mode="append")
+    run = lambda: silver_stream.run_silver_stream(spark, f"{workdir}/bronze", f"{workdir}/silver", f"{workdir}/ck")
+    run()
+    known = set(Path(f"{workdir}/bronze").rglob("*.json"))
+    bronze_lake.write_bronze(docs.where("landed_at >= '2025-06-01'"), f"{workdir}/bronze", mode="append")
+    old = time.time() - 400 * 86_400
+    for path in set(Path(f"{workdir}/bronze").rglob("*.json")) - known:
+        os.utime(path, (old, old))
+    run()
+    assert silver_stream.read_stream_silver(spark, f"{workdir}/silver").count() == silver.silver_orders(docs).count()
+
+
+def test_merge_refuses_another_bucket_count(spark, tables_root, workdir):
+    docs = tables.order_docs(spark, f"{tables_root}/sf0.001")
+    latest_orders.merge_latest_orders(spark, f"{workdir}/latest", docs, buckets=4)
+    with pytest.raises(ValueError, match="4 buckets"):
+        latest_orders.merge_latest_orders(spark, f"{workdir}/latest", docs.limit(5), buckets=8)
