@@ -7,6 +7,7 @@ be cut there, and the ids of the cuts joined, without changing the result.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 from pathlib import Path
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer
 #: Every document ends with this id.
 END = 0
 
-#: Words remembered by a worker before it starts afresh.
-REMEMBERED = 400_000
+#: Words that a worker gathers before it forgets those not seen since the last time.
+REMEMBERED = 250_000
 
 #: White space other than single spaces and line feeds, and the character used as a mark.
 _UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0", *(
@@ -41,15 +42,18 @@ class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, special tokens as plain text."""
 
     def __init__(self, spec: str) -> None:
+        # A task has one core; the tokenizer's own threads would contend with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
         cuts = [self._words(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.older, self.known = self.known, {}
         self._learn(set().union(*cuts) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in cuts]
 
@@ -65,7 +69,9 @@ class Encoder:
         new.difference_update(ended)
         new.update(w[:-1] for w in ended if w[:-1] not in self.known)
         new.update({".", ","} - self.known.keys())
-        words = list(new)
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        words = list(new - again)
         for word, found in zip(words, self.tokenizer.encode_batch_fast(
                 words, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
