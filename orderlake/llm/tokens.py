@@ -26,6 +26,9 @@ _UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0", *(
     char for char in map(chr, range(0x3001)) if char.isspace() and char not in " \n"))
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
+#: Words that keep their ids when they stand on lines of their own.
+_LINE = re.compile(r" ?\S(?:[^\n]*\S)?").fullmatch
+
 
 def load_spec(path: str) -> str:
     """The tokenizer file's text, read where the job starts and sent to workers."""
@@ -46,6 +49,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -71,9 +75,18 @@ class Encoder:
         new.update({".", ","} - self.known.keys())
         again = new & self.older.keys()
         self.known.update((w, self.older[w]) for w in again)
-        words = list(new - again)
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(
-                words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new -= again
+        lines = [w for w in new if _LINE(w)]
+        # One text of many lines costs less than many texts.
+        ids = self._ids(["\n".join([*lines, ""])])[0]
+        whole, start = ids.tobytes(), 0
+        for word, end in zip(lines, (4 * np.flatnonzero(ids == self.line_end)).tolist(), strict=True):
+            self.known[word] = whole[start:end]
+            start = end + 4
+        words = list(new.difference(lines))
+        self.known.update(zip(words, (ids.tobytes() for ids in self._ids(words)), strict=True))
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm import (components, licenses, line_quality, mixing, nearest, packing, sharding, simhash, token_files,
-                           toxicity, url_filter)
+                           tokens, toxicity, url_filter)
 from orderlake.llm.common import running_total
 from orderlake.llm.tokens import Encoder, load_spec
 
@@ -54,10 +54,14 @@ def test_running_total_spans_blocks(spark):
     assert found == {i: sum(v for j, q, v in values if q == p and j < i) for i, p, _ in values}
 
 
-def test_encoder_equals_plain_tokenizer(tokenizer):
+@pytest.mark.parametrize("remembered", [0, 250_000])
+def test_encoder_equals_plain_tokenizer(tokenizer, monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED", remembered)
     own = Encoder(tokenizer)
     texts = ["a  b", " lead", "trail ", "x\n\ny", "tab\tz .,", "it's 12.5, ok...", "", "é\u2003 ü\u00a0", "a\x00b c", "<|endoftext|> a",
-             "foo., bar.) baz", "\n a\n"]
+             "foo., bar.) baz", "\n a\n", "\x85x \x1cy\x1c z", "\u3000 a 's b's\n's", "foo. foo, it. 's.", " ", "\n"]
+    for part in (texts[:8], texts[8:], texts[::-1]):
+        own.encode(part)
     assert own.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in own.tokenizer.encode_batch(
         texts, add_special_tokens=False)]
 
