@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from orderlake.functions import utc_date
 from orderlake.operators import gold, history, quality, silver
 from orderlake.schemas import GOLD_TABLES, SILVER, SILVER_COLUMNS
-from orderlake.session import configure, scratch_dir
+from orderlake.session import checkpoint_root, configure, scratch_dir
 from orderlake.sources import bronze_lake, tables
-from orderlake.sources.listing import list_lake
+from orderlake.sources.listing import has_data_file, list_lake
 
 if TYPE_CHECKING:
     from orderlake.sources.serving import ServingTarget
@@ -192,6 +192,7 @@ def incremental_gold_refresh(spark: SparkSession, root: str, since: datetime | s
         table_path = f"{scratch_dir(spark, 'daily')}/daily_revenue"
         before = docs.where(F.col("landed_at") <= _instant(since))
         write_daily_revenue(gold.daily_revenue(silver.silver_units(before)), table_path)
+    checkpoint_root(spark)
     changed = affected_daily_revenue(docs, since).checkpoint()
     merge_daily_revenue(spark, table_path, changed)
     merged = spark.read.schema(changed.schema).parquet(table_path)
@@ -300,9 +301,7 @@ class QualityGateError(RuntimeError):
 
 def _gate_layer(spark: SparkSession, lake: str, layer: str) -> None:
     """Stop the run when a layer just written holds no data file."""
-    files = quality.dq_layer_gate(list_lake(spark, lake, (layer,)))
-    row = files.where(F.col("layer") == layer).first()
-    if row is None or not row["passed"]:
+    if not has_data_file(spark, f"{lake}/{layer}", quality.LAYER_SUFFIXES[layer]):
         raise QualityGateError(f"layer {layer} has no data files under {lake}")
 
 
@@ -330,8 +329,9 @@ def run_daily_batch(
 
     Each stage reads only what the previous one wrote: silver is built from the
     landed JSON, gold from silver's table root, and the checks from the written
-    layers. After each layer is written, the run stops if it holds no data file. ``files`` is the lake listing the file checks assess (the lake is
-    listed when it is not given). Serving is loaded when a target is given. The
+    layers, with the quarantined documents counted as landed. After each layer is
+    written, the run stops if it holds no data file. ``files`` is the lake listing the
+    file checks assess (the lake is listed when it is not given). Serving is loaded when a target is given. The
     per-stage summary is written under ``{lake}/_runs`` before the run fails on
     a failed check, so a failed run still leaves its summary.
     """
@@ -363,7 +363,9 @@ def run_daily_batch(
 
     listing = files if files is not None else list_lake(spark, lake)
     daily = spark.read.parquet(f"{lake}/gold/daily_revenue")
-    results = quality.quality_suite(listing, docs, silver_rows, daily, spark.read.parquet(written.path).columns)
+    quarantined = spark.read.parquet(f"{lake}/quarantine/orders").select("corrupt_record")
+    received = landed.unionByName(quarantined, allowMissingColumns=True)
+    results = quality.quality_suite(listing, received, silver_rows, daily, spark.read.parquet(written.path).columns)
     failures, _ = report_checks(results)
 
     stages = [
@@ -382,7 +384,6 @@ def run_daily_batch(
     return summary
 
 
-
 # --- synthetic orders -------------------------------------------------------------
 
 # Default landing instant and seed of generated orders.
@@ -396,8 +397,7 @@ def land_generated_orders(orders: DataFrame, lake_root: str, as_of: datetime | s
     from orderlake.sources.generator import as_documents
 
     docs = as_documents(orders)
-    stamp = F.lit(as_of.isoformat() if isinstance(as_of, datetime) else as_of).try_cast("timestamp")
-    docs = bronze_lake.with_ingest_month(docs.withColumn("_landed_at", stamp), "_landed_at")
+    docs = bronze_lake.with_ingest_month(docs.withColumn("_landed_at", _instant(as_of)), "_landed_at")
     bronze_lake.write_bronze(docs, f"{lake_root}/bronze", "replace_month", max_documents_per_file)
 
 

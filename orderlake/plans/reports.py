@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import catalog, gold, history, payers, quality, reporting, silver, stats
-from orderlake.session import configure
+from orderlake.session import checkpoint_root, configure
 from orderlake.sources import tables
 
 
@@ -277,7 +277,9 @@ def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_table_constraints(spark: SparkSession, root: str) -> DataFrame:
-    tx = _transactions(spark, root)
+    """Constraint violations of the reporting tables; the per-order table is built once for all."""
+    checkpoint_root(spark)
+    tx = _transactions(spark, root).checkpoint()
     return quality.dq_table_constraints(
         tx, reporting.daily_revenue_report(tx), reporting.payment_method_summary(tx)
     )

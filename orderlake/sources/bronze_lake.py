@@ -82,13 +82,14 @@ def land_bronze(docs: DataFrame, lake_root: str, mode: str = "replace_month",
     ).agg(F.count(F.lit(1)).alias("documents"))
 
 
-def landed_file_stats(spark: SparkSession, lake_root: str) -> DataFrame:
+def landed_file_stats(spark: SparkSession, lake_root: str, months: list[tuple[int, int]]) -> DataFrame:
     """Documents per landed file and per month folder, read back from the lake.
 
-    Files are read as text, one document per line, so no JSON is parsed; the
+    Only the folders of ``months`` (year, month) are read. Files are read as text, one document per line, so no JSON is parsed; the
     result reports what was actually written.
     """
-    lines = spark.read.text(f"{lake_root.rstrip('/')}/transactions")
+    lines = spark.read.text(f"{lake_root.rstrip('/')}/transactions").where(
+        (F.col("year") * 100 + F.col("month")).isin([year * 100 + month for year, month in months]))
     per_file = lines.groupBy("year", "month", F.input_file_name().alias("file")).agg(
         F.count(F.lit(1)).alias("documents")
     )
@@ -102,18 +103,19 @@ def landed_file_stats(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def land_in_batches(docs: DataFrame, lake_root: str, batch_size: int = MAX_DOCUMENTS_PER_FILE) -> DataFrame:
-    """Land parsed documents with at most ``batch_size`` per file; report the files."""
-    land_bronze(docs, lake_root, "replace_month", batch_size)
-    return landed_file_stats(docs.sparkSession, lake_root)
+    """Land parsed documents with at most ``batch_size`` per file; report the files of their months."""
+    landed = land_bronze(docs, lake_root, "replace_month", batch_size)
+    return landed_file_stats(docs.sparkSession, lake_root, [(row["year"], row["month"]) for row in landed.collect()])
 
 
-def scan_bronze(spark: SparkSession, lake_root: str, layout: str = "lines") -> DataFrame:
+def scan_bronze(spark: SparkSession, lake_root: str, layout: str = "lines", folder: str = "") -> DataFrame:
     """Read landed documents with the fixed schema, keeping unparsable text.
 
     ``layout="lines"`` reads JSON Lines (splittable); ``"array"`` reads files that
     each hold one JSON array of documents. Reading ``transactions/`` as the root
     keeps ``year`` and ``month`` as partition columns, so a filter on them prunes
-    whole folders before any file is opened.
+    whole folders before any file is opened. ``folder`` names one of those folders to
+    list and read alone.
     """
     reader = (
         spark.read.schema(LANDED_DOCUMENT)
@@ -125,7 +127,8 @@ def scan_bronze(spark: SparkSession, lake_root: str, layout: str = "lines") -> D
         reader = reader.option("multiLine", "true")
     elif layout != "lines":
         raise ValueError(f"unknown bronze layout {layout!r}")
-    return reader.json(f"{lake_root.rstrip('/')}/transactions")
+    root = f"{lake_root.rstrip('/')}/transactions"
+    return reader.option("basePath", root).json(f"{root}/{folder}".rstrip("/"))
 
 
 def with_file_info(landed: DataFrame) -> DataFrame:
@@ -142,6 +145,8 @@ def with_file_info(landed: DataFrame) -> DataFrame:
 
 def scan_bronze_month(spark: SparkSession, lake_root: str, year: int, month: int,
                       layout: str = "lines") -> DataFrame:
-    """One ingest month of the lake; other months' folders are never listed or read."""
-    docs = scan_bronze(spark, lake_root, layout)
-    return docs.where((F.col("year") == year) & (F.col("month") == month))
+    """One ingest month of the lake; other months' folders are never listed or read.
+
+    Fails when nothing was landed in that month.
+    """
+    return scan_bronze(spark, lake_root, layout, f"year={year:04d}/month={month:02d}")

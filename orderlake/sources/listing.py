@@ -12,6 +12,20 @@ def _relative(path_col, layer: str):
     return F.regexp_extract(path_col, rf".*?/({layer}/.*)$", 1)
 
 
+def has_data_file(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a folder, or one below it, holds a file with this suffix; looks no further than the first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return False
+    files = store.listFiles(path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(suffix):
+            return True
+    return False
+
+
 def _all_paths(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Every file path of a file-source read, zero-byte files included.
 

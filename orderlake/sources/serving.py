@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import GOLD_TABLES
+from orderlake.sources.listing import has_data_file
+
+# Staged text is cast to this type: a cast to a column's own length would cut longer keys short.
+LONG_TEXT = "VARCHAR(32672)"
 
 # Column types of the serving tables: counts as integers, measures as floats,
 # keys as DATE or VARCHAR.
@@ -104,13 +108,13 @@ def create_statement(table: str) -> str:
 def swap_statements(table: str, staging: str) -> list[str]:
     """The two statements of a full refresh, run in one transaction.
 
-    Staged values are cast to the serving types inside the database, so an
-    over-long key or an out-of-range count fails the transaction and the old
-    rows stay.
+    Staged values are cast inside the database: numbers and dates to the serving
+    types, keys to long text. An over-long key or an out-of-range count then fails
+    the transaction, and the old rows stay.
     """
     cols = SERVING_DDL[table]
     names = ", ".join(f'"{c}"' for c, _ in cols)
-    casts = ", ".join(f'CAST("{c}" AS {t})' for c, t in cols)
+    casts = ", ".join(f'CAST("{c}" AS {LONG_TEXT if t.startswith("VARCHAR") else t})' for c, t in cols)
     return [
         f'DELETE FROM "{table}"',
         f'INSERT INTO "{table}" ({names}) SELECT {casts} FROM "{staging}"',
@@ -151,13 +155,6 @@ def refresh_table(spark: SparkSession, gold_df: DataFrame, target: ServingTarget
     return gold_df.count()
 
 
-def _gold_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def load_gold_to_serving(spark: SparkSession, gold_root: str, target: ServingTarget) -> DataFrame:
     """Create the serving tables if absent and fully refresh each from its gold table.
 
@@ -168,7 +165,7 @@ def load_gold_to_serving(spark: SparkSession, gold_root: str, target: ServingTar
     loaded = []
     for table in GOLD_TABLES:
         path = f"{gold_root.rstrip('/')}/{table}"
-        if not _gold_exists(spark, path):
+        if not has_data_file(spark, path, ".parquet"):
             loaded.append((table, None))
             continue
         loaded.append((table, refresh_table(spark, spark.read.parquet(path), target, table)))

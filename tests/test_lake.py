@@ -33,8 +33,8 @@ def test_land_replaces_only_written_months(spark, workdir):
     assert back.count() == 10
     month = bronze_lake.scan_bronze_month(spark, f"{workdir}/bronze", 2024, 4)
     assert [r["id"] for r in month.collect()] == ["A1"]
-    plan = month._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "month" in plan
+    assert [r["month"] for r in month.select("month").collect()] == [4]
+    assert all("/year=2024/month=04/" in path for path in month.inputFiles())
 
 
 def test_land_in_batches_caps_files(spark, workdir):
@@ -43,6 +43,9 @@ def test_land_in_batches_caps_files(spark, workdir):
     assert len(stats) == 1
     s = stats[0]
     assert s["documents"] == 45 and s["max_file_documents"] <= 4 and s["files"] >= 12
+    april = frame(spark, [doc("A1", "CREATED", "2024-04-01T00:00:00Z", None, None, landed_at=dt.datetime(2024, 4, 2))])
+    stats = bronze_lake.land_in_batches(april, f"{workdir}/bronze", batch_size=4)
+    assert [(s["year"], s["month"], s["documents"]) for s in stats.collect()] == [(2024, 4, 1)]
 
 
 def test_unparsable_array_files_are_reported(spark, workdir):

@@ -17,7 +17,9 @@ def test_refresh_is_delete_then_cast_insert():
     delete, insert = serving.swap_statements("payment_summary", "payment_summary_staging")
     assert delete == 'DELETE FROM "payment_summary"'
     assert insert.startswith('INSERT INTO "payment_summary" ("payment_method", "total_orders"')
-    assert 'CAST("payment_method" AS VARCHAR(100))' in insert and insert.endswith('FROM "payment_summary_staging"')
+    # A cast to VARCHAR(100) would cut a longer key short instead of failing.
+    assert 'CAST("payment_method" AS VARCHAR(32672))' in insert and 'CAST("total_orders" AS INT)' in insert
+    assert insert.endswith('FROM "payment_summary_staging"')
 
 
 def test_serving_columns_match_gold_tables(spark, tables_root):
