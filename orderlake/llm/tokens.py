@@ -11,9 +11,10 @@ import os
 import re
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Every document ends with this id.
 END = 0
@@ -26,8 +27,12 @@ _UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0", *(
     char for char in map(chr, range(0x3001)) if char.isspace() and char not in " \n"))
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
-#: Words that keep their ids when they stand on lines of their own.
-_LINE = re.compile(r" ?\S(?:[^\n]*\S)?").fullmatch
+#: Latin letters only: no tokenizer splits such a word before it merges bytes.
+_LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,]?)").fullmatch
+
+#: How byte-level vocabularies spell the space and the letters beyond ASCII.
+_SPELLING = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+             for code in (0x20, *range(0xC0, 0x250))}
 
 
 def load_spec(path: str) -> str:
@@ -41,6 +46,38 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
+class Words(dict[str, bytes]):
+    """Ids of words as little-endian unsigned 32-bit integers, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self._encode(word)
+        self[word] = found
+        return found
+
+    def _encode(self, word: str) -> bytes:
+        plain = _LETTERS(word)
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            # A stop or comma after a letter is a word of its own.
+            return self[plain[1]] + self[plain[2]]
+        else:
+            ids = [token.id for token in self.model.tokenize(word.translate(_SPELLING))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def forget(self) -> None:
+        """Keep only the words seen since the last time, until they are asked for again."""
+        self.older = dict(self)
+        self.clear()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, special tokens as plain text."""
 
@@ -49,44 +86,19 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = Words(self.tokenizer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
-        cuts = [self._words(text or "") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        self._learn(set().union(*cuts) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in cuts]
+        found = []
+        for text in texts:
+            if len(self.words) > REMEMBERED:
+                self.words.forget()
+            found.append(b"".join(map(self.words.__getitem__, self._cut(text or ""))))
+        return found
 
     @staticmethod
-    def _words(text: str) -> list[str]:
+    def _cut(text: str) -> list[str]:
         if any(map(text.__contains__, _UNEVEN)):
             return _WORD_START.split(text)
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-
-    def _learn(self, new: set[str]) -> None:
-        # A stop or comma after a letter is a word of its own.
-        ended = [w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        new.difference_update(ended)
-        new.update(w[:-1] for w in ended if w[:-1] not in self.known)
-        new.update({".", ","} - self.known.keys())
-        again = new & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        new -= again
-        lines = [w for w in new if _LINE(w)]
-        # One text of many lines costs less than many texts.
-        ids = self._ids(["\n".join([*lines, ""])])[0]
-        whole, start = ids.tobytes(), 0
-        for word, end in zip(lines, (4 * np.flatnonzero(ids == self.line_end)).tolist(), strict=True):
-            self.known[word] = whole[start:end]
-            start = end + 4
-        words = list(new.difference(lines))
-        self.known.update(zip(words, (ids.tobytes() for ids in self._ids(words)), strict=True))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
