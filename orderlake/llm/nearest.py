@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 #: Vectors of one block.
 BLOCK = 4096
 
+#: Queries whose heaps a task holds before it hands them on to be merged.
+HELD = 100_000
+
 
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id, vector (double) and its dimension, without vectors that have no direction.
@@ -103,10 +106,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                             heapq.heappush(heaps[q], (value, -other))
                         else:
                             heapq.heappushpop(heaps[q], (value, -other))
-        rows = [(q, -other, value) for q, heap in best.items() for value, other in heap]
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                          pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
+                if len(best) > HELD:
+                    yield _found(best)
+                    best = {}
+        yield _found(best)
 
     found = tiles.select("queries", "candidates").mapInArrow(merge, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
@@ -115,6 +118,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _found(best: dict[int, list[tuple[float, int]]]) -> pa.RecordBatch:
+    """The heaps' contents as rows."""
+    rows = [(q, -other, value) for q, heap in best.items() for value, other in heap]
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                       pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
+
+
 def _matrix(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of one block."""
     ids, vectors = rows.values.field("vec_id"), rows.values.field("vector")

@@ -362,8 +362,10 @@ def test_token_files_round_trip(documents, tokenizer, spark, workdir, empty):
 # Nearest neighbours
 
 
-def test_nearest_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("held", [1, 100_000])
+def test_nearest_equals_brute_force(spark, monkeypatch, held):
     monkeypatch.setattr(nearest, "BLOCK", 40)
+    monkeypatch.setattr(nearest, "HELD", held)
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(150, 8)).astype("f4").tolist()
     vectors[7], vectors[9], vectors[11] = vectors[50], vectors[50], [2 * x for x in vectors[50]]
