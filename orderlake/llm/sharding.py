@@ -94,18 +94,21 @@ def plan_shards(documents: DataFrame, old_shard: Column, shards: int) -> DataFra
 
 
 def reshard(documents: DataFrame, old_shard: Column, shards: int, folder: str | None = None) -> DataFrame:
-    """Write the files of all shards that gain or lose documents and read them back.
+    """Write the files of all shards that gain or lose documents, and return all documents.
 
-    Returns doc_id, text, old_shard and shard from the new files (in ``folder``, by
-    default a new one in the shared checkpoint folder). Shards that keep exactly
-    their documents are not written and so not returned. Null texts stay null,
-    repeated rows are kept, other columns are left out.
+    Returns doc_id, text, old_shard and shard: from the new files (in ``folder``, by
+    default a new one in the shared checkpoint folder) where a shard changed. Shards
+    that keep exactly their documents are not written; their rows come from
+    ``documents``. Null texts stay null, repeated rows are kept, other columns are
+    left out.
     """
     spark = documents.sparkSession
     folder = folder or scratch_dir(spark, "shards")
     planned = plan_shards(documents.select(F.col("doc_id").cast("long"), "text"), old_shard, shards)
     moved = planned.where("old_shard <> shard").select("old_shard", "shard").distinct().collect()
-    affected = {row[0] for row in moved} | {row[1] for row in moved} or set(range(shards))
-    (planned.where(F.col("shard").isin(sorted(affected))).hint("rebalance", "shard")
+    affected = {row[0] for row in moved} | {row[1] for row in moved}
+    changed = F.col("shard").isin(sorted(affected))
+    (planned.where(changed).hint("rebalance", "shard")
      .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
-    return spark.read.schema(planned.schema).parquet(folder)
+    written = spark.read.schema(planned.schema).parquet(folder)
+    return written if affected.issuperset(range(shards)) else written.unionByName(planned.where(~changed))

@@ -253,6 +253,18 @@ def test_reshard_round_trip(documents, spark):
     assert key(found) == key(many)
     sizes = [row["n"] for row in rows(found.groupBy("shard").agg(F.sum(sharding.stored_size()).alias("n")))]
     assert len(sizes) == 5 and max(sizes) - min(sizes) < 2500
+    assert key(sharding.reshard(documents, F.pmod("doc_id", F.lit(3)), 5)) == key(documents)  # with the long text
+
+
+def test_reshard_returns_untouched_shards(spark, workdir):
+    # One text that outgrows every new shard, and fifteen short ones that can stay where they are.
+    frame = spark.createDataFrame([(i, "x" * (100 if i else 100_000)) for i in range(16)], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in rows(sharding.reshard(frame, F.col("doc_id"), 24, f"{workdir}/shards"))}
+    assert {i: len(row["text"]) for i, row in found.items()} == {i: 100 if i else 100_000 for i in range(16)}
+    assert all(found[i]["shard"] == found[i]["old_shard"] == i for i in range(1, 16))
+    assert spark.read.parquet(f"{workdir}/shards").count() < 16
+    still = sharding.reshard(frame.where("doc_id = 0"), F.lit(0), 1, f"{workdir}/still")
+    assert [row["shard"] for row in rows(still)] == [0]
 
 
 # Packing
