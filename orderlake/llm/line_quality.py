@@ -25,7 +25,7 @@ DEPLETED = 0.5
 
 _DIGITS = str.maketrans("123456789", "000000000")
 _SCHEMA = ("doc_id long, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, lines array<struct<hash:long,words:int>>")
+           "n_repeat_words long, text_hash long, lines array<struct<hash:long,words:int>>")
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -61,12 +61,22 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
 
 def line_hash(line: str) -> int:
     """Hash of a line with case, digits and spacing evened out."""
-    value = xxhash.xxh64_intdigest(" ".join(line.lower().translate(_DIGITS).split()).encode("utf-8", "replace"))
-    return value - (1 << 64) if value >> 63 else value
+    return _signed_hash(" ".join(line.lower().translate(_DIGITS).split()).encode("utf-8", "replace"))
+
+
+def text_hash(text: str | None) -> int:
+    """Hash of a whole text with spacing evened out: equal for copies only."""
+    return _signed_hash(b" ".join((text or "").encode("utf-8", "replace").split()))
+
+
+def _signed_hash(value: bytes) -> int:
+    number = xxhash.xxh64_intdigest(value)
+    return number - (1 << 64) if number >> 63 else number
 
 
 def _measure(rows: dict[str, list]) -> dict[str, list]:
-    out: dict[str, list] = {"doc_id": rows["doc_id"], "source": rows["source"], "lines": []}
+    out: dict[str, list] = {"doc_id": rows["doc_id"], "source": rows["source"], "lines": [],
+                            "text_hash": [text_hash(text) for text in rows["text"]]}
     counts = [text_counts(text) for text in rows["text"]]
     for name, values in zip(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
                             zip(*counts, strict=True), strict=True):
@@ -80,15 +90,11 @@ def _measure(rows: dict[str, list]) -> dict[str, list]:
 def common_lines(measured: DataFrame, share: float = SHARE, fewest: int = FEWEST) -> DataFrame:
     """source and hash of the lines above their host's limit.
 
-    Copies of one document count once: documents are told apart by the smallest
-    hash among their other lines, which copies and near copies have in common.
+    Documents count as different when their whole texts differ, however many lines
+    they share; copies of one document count once.
     """
-    lines = F.array_sort(F.array_distinct("lines.hash"))
-    each = measured.select("source", F.element_at(F.slice(lines, 1, 1), 1).alias("_one"),
-                           F.get(lines, F.lit(1)).alias("_two"), F.explode(lines).alias("hash"))
-    apart = each.select("source", "hash", F.when(F.col("hash") == F.col("_one"), F.col("_two"))
-                        .otherwise(F.col("_one")).alias("_other")).distinct()
-    found = apart.groupBy("source", "hash").agg(F.count("*").alias("_found")).where(F.col("_found") > fewest)
+    each = measured.select("source", "text_hash", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
+    found = each.groupBy("source", "hash").agg(F.count("*").alias("_found")).where(F.col("_found") > fewest)
     hosts = measured.groupBy("source").agg(F.count("*").alias("_all"))
     return (found.join(hosts, found["source"].eqNullSafe(hosts["source"]))
             .where(F.col("_found") > share * F.col("_all")).select(found["source"], "hash"))

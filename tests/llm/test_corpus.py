@@ -355,6 +355,15 @@ def test_common_lines_are_removed(spark, empty):
     assert line_quality.judge(empty).count() == 0
 
 
+def test_menus_of_many_lines_are_common(spark):
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    menu = "\n".join(f"menu entry {name(k)}" for k in range(20))
+    texts = [f"{menu}\nabout {name(i)} alone" for i in range(40)] + [f"{name(i)} " * 3 for i in range(300)]
+    frame = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {row["doc_id"]: row for row in rows(line_quality.judge(frame))}
+    assert all(found[i]["n_common_words"] == 60 and not found[i]["kept"] for i in range(40))
+
+
 # Token files
 
 
