@@ -1,8 +1,8 @@
 """Quality rules for documents: counts within each text, and lines that a host repeats.
 
 Menus, headers and notices recur across a host's documents. Lines found in more
-documents of a host than its limit are removed, and a document that consists
-mostly of such lines is rejected.
+than a fixed number of a host's documents are removed, however many it has, and a
+document that consists mostly of such lines is rejected.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from orderlake.llm.common import SPACES, by_batch, cut
 #: Characters that mark tables, code and markup remains.
 SYMBOLS = "#*$%&|<>"
 
-#: A line is a host's boilerplate in more than this share of its documents, and in more than this many.
-SHARE, FEWEST = 0.01, 10
+#: A line is a host's boilerplate in more than this many different documents.
+MOST = 10
 
 #: A document is rejected when more than this share of its words is boilerplate.
 DEPLETED = 0.5
@@ -87,32 +87,29 @@ def _measure(rows: dict[str, list]) -> dict[str, list]:
     return out
 
 
-def common_lines(measured: DataFrame, share: float = SHARE, fewest: int = FEWEST) -> DataFrame:
-    """source and hash of the lines above their host's limit.
+def common_lines(measured: DataFrame, most: int = MOST) -> DataFrame:
+    """source and hash of the lines in more than ``most`` different documents of a host.
 
     Documents count as different when their whole texts differ, however many lines
     they share; copies of one document count once.
     """
     each = measured.select("source", "text_hash", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
-    found = each.groupBy("source", "hash").agg(F.count("*").alias("_found")).where(F.col("_found") > fewest)
-    hosts = measured.groupBy("source").agg(F.count("*").alias("_all"))
-    return (found.join(hosts, found["source"].eqNullSafe(hosts["source"]))
-            .where(F.col("_found") > share * F.col("_all")).select(found["source"], "hash"))
+    return (each.groupBy("source", "hash").agg(F.count("*").alias("_found"))
+            .where(F.col("_found") > most).select("source", "hash"))
 
 
-def judge(documents: DataFrame, share: float = SHARE, fewest: int = FEWEST,
-          depleted: float = DEPLETED) -> DataFrame:
+def judge(documents: DataFrame, most: int = MOST, depleted: float = DEPLETED) -> DataFrame:
     """Counts and verdict of every document, over its whole text.
 
     Reads doc_id, text and source (the host). Returns doc_id, the five counts of
-    :func:`text_counts`, n_common_words (words in lines above the host's limit),
+    :func:`text_counts`, n_common_words (words in the host's common lines),
     common_lines (their hashes), base_failed (under 50 words, or over half of them
     in repeated word runs) and kept. Null texts count as empty and fail; a null
     source is a host of its own; repeated rows are judged alike.
     """
     measured = cut(by_batch(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"),
                             _measure, _SCHEMA))
-    common = cut(common_lines(measured, share, fewest))
+    common = cut(common_lines(measured, most))
     # Lines that are common somewhere, and where: each document then looks its own up.
     each = measured.select("doc_id", "source", F.inline("lines"))
     match = each["source"].eqNullSafe(common["source"]) & (each["hash"] == common["hash"])

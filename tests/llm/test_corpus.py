@@ -364,6 +364,15 @@ def test_menus_of_many_lines_are_common(spark):
     assert all(found[i]["n_common_words"] == 60 and not found[i]["kept"] for i in range(40))
 
 
+def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
+    texts = [f"page {chr(97 + i)}\nshared passage" for i in range(11)] + [f"other {chr(97 + i)}\nrare passage" for i in range(10)]
+    frame = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    more = spark.range(100, 2100).select("id", F.concat(F.lit("own "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")), F.lit("a"))
+    for host in (frame, frame.union(more)):
+        found = {row["doc_id"]: row["n_common_words"] for row in rows(line_quality.judge(host))}
+        assert {i for i, n in found.items() if n} == set(range(11))
+
+
 # Token files
 
 
