@@ -97,15 +97,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 others, found = _matrix(batch.column("candidates")[i])
                 heaps = [best.setdefault(q, []) for q in ids.tolist()]
                 least = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-                a, b = survivors(asked, found, ids[:, None] == others, k, least - 1e-12)
+                # So many rows hold k different ids, however they repeat.
+                enough = k * int(np.unique(others, return_counts=True)[1].max())
+                a, b = survivors(asked, found, ids[:, None] == others, enough, least - 1e-12)
                 for at in range(0, len(a), 65_536):
                     rows, columns = a[at:at + 65_536], b[at:at + 65_536]
                     for q, other, value in zip(rows.tolist(), others[columns].tolist(),
                                                cosines(asked[rows], found[columns]).tolist(), strict=True):
-                        if len(heaps[q]) < k:
-                            heapq.heappush(heaps[q], (value, -other))
-                        else:
-                            heapq.heappushpop(heaps[q], (value, -other))
+                        _offer(heaps[q], k, (value, -other))
                 if len(best) > HELD:
                     yield _found(best)
                     best = {}
@@ -118,6 +117,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _offer(heap: list[tuple[float, int]], k: int, new: tuple[float, int]) -> None:
+    """Put (score, -vec_id) on a heap of the ``k`` best, which holds every id once."""
+    if len(heap) == k and new <= heap[0]:
+        return
+    for i, held in enumerate(heap):
+        if held[1] == new[1]:
+            if new > held:
+                heap[i] = new
+                heapq.heapify(heap)
+            return
+    if len(heap) < k:
+        heapq.heappush(heap, new)
+    else:
+        heapq.heapreplace(heap, new)
+
+
 def _found(best: dict[int, list[tuple[float, int]]]) -> pa.RecordBatch:
     """The heaps' contents as rows."""
     rows = [(q, -other, value) for q, heap in best.items() for value, other in heap]

@@ -410,3 +410,21 @@ def test_nearest_equals_brute_force(spark, monkeypatch, held):
         scores = nearest.cosines(np.repeat(matrix[[query]], len(matrix), 0), matrix)
         best = sorted((-s, i) for i, s in enumerate(scores.tolist()) if i != query)[:5]
         assert answers == [(i, -s) for s, i in best]
+
+
+def test_nearest_of_repeated_rows(spark):
+    draw = np.random.default_rng(4)
+    vectors = list(enumerate(draw.normal(size=(40, 8)).tolist()))
+    frame = lambda made: spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    answers = lambda made: sorted(map(tuple, nearest.nearest(frame(made), frame(made).where("vec_id < 9"), 5).drop("score").collect()))
+    # Another vector under an id that exists: the nearer one counts.
+    turned = [(i, [-x for x in vector]) for i, vector in vectors[20:]]
+    best = {}
+    for q, asked in vectors[:9]:
+        for i, vector in vectors + turned:
+            if i != q:
+                score = float(nearest.cosines(np.array([asked]), np.array([vector]))[0])
+                best[q, i] = max(score, best.get((q, i), -2))
+    expected = [(q, rank, i) for q in range(9)
+                for rank, (_, i) in enumerate(sorted((-s, i) for (p, i), s in best.items() if p == q)[:5], 1)]
+    assert answers(vectors * 7 + turned * 2) == expected
