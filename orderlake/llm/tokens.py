@@ -20,15 +20,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 END = 0
 
 #: Words that a worker gathers before it forgets those not seen since the last time.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 #: White space other than single spaces and line feeds, and the character used as a mark.
 _UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0", *(
     char for char in map(chr, range(0x3001)) if char.isspace() and char not in " \n"))
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
-#: Latin letters only: no tokenizer splits such a word before it merges bytes.
-_LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,]?)").fullmatch
+#: Latin letters, and the marks after them: each is split no further before bytes merge.
+#: An apostrophe is not among the marks, since it may begin a contraction.
+_LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]*)").fullmatch
 
 #: How byte-level vocabularies spell the space and the letters beyond ASCII.
 _SPELLING = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
@@ -66,7 +67,7 @@ class Words(dict[str, bytes]):
         if not plain:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         elif plain[2]:
-            # A stop or comma after a letter is a word of its own.
+            # The marks after a letter are a word of their own.
             return self[plain[1]] + self[plain[2]]
         else:
             ids = [token.id for token in self.model.tokenize(word.translate(_SPELLING))]
@@ -79,14 +80,15 @@ class Words(dict[str, bytes]):
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, special tokens as plain text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself does."""
 
     def __init__(self, spec: str) -> None:
         # A task has one core; the tokenizer's own threads would contend with other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.words = Words(self.tokenizer)
+        #: Tokens that count wherever they stand, also inside words.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
@@ -94,7 +96,12 @@ class Encoder:
         for text in texts:
             if len(self.words) > REMEMBERED:
                 self.words.forget()
-            found.append(b"".join(map(self.words.__getitem__, self._cut(text or ""))))
+            text = text or ""
+            if any(map(text.__contains__, self.added)):
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                found.append(pack(f"<{len(ids)}I", *ids))
+            else:
+                found.append(b"".join(map(self.words.__getitem__, self._cut(text))))
         return found
 
     @staticmethod

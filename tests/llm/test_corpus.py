@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlake.llm import (components, licenses, line_quality, mixing, nearest, packing, sharding, simhash, token_files,
                            tokens, toxicity, url_filter)
@@ -59,10 +60,10 @@ def test_encoder_equals_plain_tokenizer(tokenizer, monkeypatch, remembered):
     monkeypatch.setattr(tokens, "REMEMBERED", remembered)
     own = Encoder(tokenizer)
     texts = ["a  b", " lead", "trail ", "x\n\ny", "tab\tz .,", "it's 12.5, ok...", "", "é\u2003 ü\u00a0", "a\x00b c", "<|endoftext|> a",
-             "foo., bar.) baz", "\n a\n", "\x85x \x1cy\x1c z", "\u3000 a 's b's\n's", "foo. foo, it. 's.", " ", "\n"]
+             "a <|endoftext|>", "x<|endoftext|>\n<|endoftext|>  y", "foo!!'s it's!'s [x] {y}$$$ ,z", "foo., bar.) baz", "\n a\n", "\x85x \x1cy\x1c z", "\u3000 a 's b's\n's", "foo. foo, it. 's.", " ", "\n"]
     for part in (texts[:8], texts[8:], texts[::-1]):
         own.encode(part)
-    assert own.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in own.tokenizer.encode_batch(
+    assert own.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in Tokenizer.from_str(tokenizer).encode_batch(
         texts, add_special_tokens=False)]
 
 
