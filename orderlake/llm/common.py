@@ -12,9 +12,6 @@ from pyspark.sql.types import StructType
 
 from orderlake.session import checkpoint_root, scratch_dir
 
-#: Ids are summed in blocks of this many, and blocks in groups of as many.
-BLOCK = 4096
-
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -66,25 +63,24 @@ def running_total(rows: DataFrame, value: Column | str, out: str, order: str,
                   within: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all earlier rows of the same group.
 
-    ``order`` is an integer id; rows are summed per block of ids, then per group
-    of blocks, so no task sees more than a few thousand rows of dense ids however
-    large a group is. Null ids come first, equal ids in the order of ``ties``.
-    ``within`` names non-null columns. ``rows`` is read twice: pass a stored table.
+    Rows are dealt to tasks by ranges of group, ``order`` and ``ties``. Ranges come from
+    a sample of the rows themselves, so tasks are even whatever the values and however
+    large a group is; only one sum per task and group is added up across tasks. Nulls
+    come first. ``rows`` is read twice, to sample and to deal: pass a stored table.
     """
     value = F.col(value) if isinstance(value, str) else value
-    place = F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 62)))
-    marked = rows.withColumns({"_v": value.cast("long"), "_block": F.floor(place / BLOCK)})
-    earlier = lambda keys, by: (Window.partitionBy(*keys).orderBy(*by)
-                                .rowsBetween(Window.unboundedPreceding, -1))
-    so_far = lambda column, keys, by: F.coalesce(F.sum(column).over(earlier(keys, by)), F.lit(0))
-    blocks = (marked.groupBy(*within, "_block").agg(F.sum("_v").alias("_s"))
-              .withColumn("_wide", F.floor(F.col("_block") / BLOCK)))
-    wide = (blocks.groupBy(*within, "_wide").agg(F.sum("_s").alias("_t"))
-            .select(*within, "_wide", so_far("_t", within, ["_wide"]).alias("_base")))
-    starts = (blocks.join(wide, [*within, "_wide"])
-              .select(*within, "_block", (F.col("_base") + so_far(
-                  "_s", [*within, "_wide"], ["_block"])).alias("_start")))
-    inner = so_far("_v", [*within, "_block"], [order, *ties])
-    return (marked.join(starts, [*within, "_block"])
-            .withColumn(out, F.col("_start") + inner)
-            .drop("_v", "_block", "_start"))
+    keys = [*within, order, *ties]
+    dealt = cut(rows.withColumn("_v", value.cast("long")).repartitionByRange(*keys)
+                .withColumn("_range", F.spark_partition_id()))
+    earlier = lambda column, groups, by: F.coalesce(F.sum(column).over(
+        Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = dealt.groupBy(*within, "_range").agg(F.sum("_v").alias("_s"))
+    starts = sums.select(*[F.col(name).alias(f"_in_{name}") for name in within], F.col("_range").alias("_at"),
+                         earlier("_s", within, ["_range"]).alias("_start"))
+    same = F.col("_range") == F.col("_at")
+    for name in within:
+        same = same & F.col(name).eqNullSafe(F.col(f"_in_{name}"))
+    inner = earlier("_v", [*within, "_range"], [order, *ties])
+    return (dealt.withColumn("_inner", inner).join(starts, same)
+            .withColumn(out, F.col("_start") + F.col("_inner"))
+            .select(*[name for name in rows.columns if name != out], out))

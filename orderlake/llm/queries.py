@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (licenses, line_quality, mixing, nearest, packing, sharding, simhash, token_files, toxicity,
-                           url_filter)
+from orderlake.llm import (licenses, line_quality, mixing, nearest, packing, repetitions, resampling, sharding, simhash,
+                           token_files, toxicity, url_filter)
 from orderlake.llm.common import cut, running_total, stored, table
 from orderlake.llm.tokens import load_spec
 from orderlake.session import scratch_dir
@@ -90,3 +90,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = table(spark, folder, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def resembling_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, by how much their words resemble the benchmark's."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10)
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """How many runs each document has, the longest of them, and digests of all runs and of the text without them."""
+    found = repetitions.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("faster"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n"))))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.before")).alias("start"),
+        F.col("_longest.length").alias("length"), (-F.col("_longest.faster")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.faster")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))

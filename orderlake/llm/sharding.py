@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import BLOCK, cut, running_total
+from orderlake.llm.common import cut, running_total
 from orderlake.session import scratch_dir
 
 #: Rows of one shard and size class that are ordered together, on average.
@@ -63,34 +63,31 @@ def plan_shards(documents: DataFrame, old_shard: Column, shards: int) -> DataFra
     flow = transfers({shard: size for shard, (size, _) in sizes.items()}, capacities)
     groups = -(-max((n for _, n in sizes.values()), default=1) // RUN)
     # From long to short by powers of two, then in runs by hash.
-    run = ((64 - F.length(F.bin("size"))) * groups + F.pmod(F.xxhash64("doc_id"), F.lit(groups))) * BLOCK
+    run = ((64 - F.length(F.bin("size"))) * groups + F.pmod(F.xxhash64("doc_id"), F.lit(groups))).cast("long")
     placed = running_total(cut(place.withColumn("run", run)), "size", "before", "run",
                            within=("old_shard",), ties=("doc_id", "size"))
-    middle = F.col("before") + F.col("size") / 2
-    ends, start = [], dict.fromkeys(sizes, 0)
+    # Each old shard's transfers, by the byte that they begin at.
+    begins: dict[int, list[tuple[int, int]]] = {shard: [] for shard in sizes}
+    end = dict.fromkeys(sizes, 0)
     for old, new, moved in flow:
-        ends.append((old, new, start[old]))
-        start[old] += moved
-    if not ends:
-        return documents.withColumns({"old_shard": old_shard.cast("int"), "shard": F.lit(0)})
+        begins[old].append((end[old], new))
+        end[old] += moved
+    moves = documents.sparkSession.createDataFrame(
+        list(begins.items()), "old_shard int, moves array<struct<begin:long,new:int>>")
+    middle = F.col("before") + F.col("size") / 2
+    move = F.element_at(F.filter("moves", lambda move: move["begin"] <= middle), -1)
     # The first row of each transfer marks where it begins in the order of rows.
-    part = F.lit(0)
-    for i, (old, _, begin) in enumerate(ends):
-        part = F.when((F.col("old_shard") == old) & (middle >= begin), i).otherwise(part)
-    firsts = {row["part"]: row["first"] for row in placed.withColumn("part", part).groupBy("part").agg(
-        F.min(F.struct("run", "doc_id", "size")).alias("first")).collect()}
-    shard = F.lit(0)
-    for i, (old, new, begin) in enumerate(ends):
-        if i not in firsts:
-            continue
-        after = F.struct("run", "doc_id", "size") >= F.struct(*[
-            F.lit(firsts[i][name]).cast("long").alias(name) for name in ("run", "doc_id", "size")])
-        shard = F.when((F.col("old_shard") == old) & (after if begin else F.lit(True)), new).otherwise(shard)
+    key = F.struct("run", "doc_id", "size")
+    firsts = (placed.join(F.broadcast(moves), "old_shard").withColumn("move", move)
+              .groupBy("old_shard", "move").agg(F.min(key).alias("first"))
+              .groupBy("old_shard").agg(F.sort_array(F.collect_list(F.struct("first", F.col("move.new").alias("new"))))
+                                        .alias("firsts")))
     columns = documents.columns
     keyed = documents.select(F.struct(*columns).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"),
-                             size.alias("size"), old_shard.cast("int").alias("old_shard"))
-    return (keyed.withColumn("run", run.cast("long")).withColumn("shard", shard.cast("int"))
-            .select("_row.*", "old_shard", "shard"))
+                             size.alias("size"), old_shard.cast("int").alias("old_shard")).withColumn("run", run)
+    shard = F.element_at(F.filter("firsts", lambda first: first["first"] <= key), -1)["new"]
+    # One entry a transfer, of which there are fewer than old and new shards together.
+    return keyed.join(F.broadcast(cut(firsts)), "old_shard").select("_row.*", "old_shard", shard.alias("shard"))
 
 
 def reshard(documents: DataFrame, old_shard: Column, shards: int, folder: str | None = None) -> DataFrame:
