@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (licenses, line_quality, mixing, nearest, packing, repetitions, resampling, sharding, simhash,
+from orderlake.llm import (jaccard, licenses, line_quality, mixing, nearest, packing, repetitions, resampling, sharding, simhash,
                            token_files, toxicity, url_filter)
 from orderlake.llm.common import cut, running_total, stored, table
 from orderlake.llm.tokens import load_spec
@@ -97,6 +97,11 @@ def resembling_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10)
 
 
+def overlap_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share nine tenths of their three-word shingles."""
+    return jaccard.jaccard_classes(table(spark, folder, "documents"), shingle=3, percent=90)
+
+
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """How many runs each document has, the longest of them, and digests of all runs and of the text without them."""
     found = repetitions.collapse_runs(documents)
