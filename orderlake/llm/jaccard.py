@@ -1,10 +1,9 @@
 """Documents whose word shingles overlap, by prefix filters under several global orders.
 
 Sort two sets by one order of all tokens. If they overlap enough, their beginnings share
-a token: the first tenth or so of each set for a similarity of 0.9. In prefixes half as
-long again, linked sets must share not one token but a third of them, which few other
-sets do. Each order, made by another hash, asks that anew; only pairs that pass all orders
-are compared.
+a token: the first tenth or so of each set for a similarity of 0.9. In prefixes longer by
+k tokens, linked sets must share not one token but k more, which few other sets do. Each
+order, made by another hash, asks that anew; only pairs that pass all orders are compared.
 
 Equal sets count once. Pairs are listed only for tokens in few sets. The sets that share
 many tokens with many others are near copies of one text; these, and the pairs, form
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import by_batch, cut, stored
@@ -27,6 +26,9 @@ from orderlake.llm.components import components
 #: Odd factors; each gives one order of all tokens.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
+#: Tokens by which prefixes are longer than they would have to be to share a single one.
+EXTRA = 24
+
 #: Tokens in more sets than this are dense: their sets are grouped instead of paired.
 DENSE = 8
 
@@ -57,8 +59,12 @@ def needed(size: Column | int, percent: int) -> Column | int:
 
 
 def least_shared(size: Column | int, percent: int) -> Column | int:
-    """Tokens that the prefixes of two linked sets share, for the smaller of their sizes."""
-    return _floor((size - needed(size, percent) + 2) / 2)
+    """Tokens that the prefixes of two linked sets share at least, for the smaller of their sizes.
+
+    Short texts share all that they need: a common line alone then makes no candidates.
+    """
+    most, some = needed(size, percent), EXTRA + _floor((size - needed(size, percent)) / 4)
+    return F.least(most, some) if isinstance(size, Column) else np.minimum(most, some)
 
 
 def _floor(value: Column | float) -> Column | int:
@@ -110,7 +116,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
         passed = sharing(able.select("print", F.explode(f"prefix{k}").alias("token")), sizes, percent)
         tokens = tokens.join(passed.select("print").distinct(), "print", "left_semi")
     tokens = cut(tokens)
-    dense = tokens.groupBy("token").count().where(F.col("count") > DENSE).select("token")
+    dense = tokens.groupBy("token").count().where(F.col("count") > DENSE)
     crowded = cut(tokens.join(dense, "token", "left_semi"))
     known = cut(tokens.groupBy("print").count().select("print").join(sizes, "print").join(
         crowded.groupBy("print").agg(F.count("*").alias("dense")), "print", "left").fillna(0, ["dense"]))
@@ -130,9 +136,12 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
                  .where(F.size(F.array_intersect("of_a", "of_b")) >= least_shared(F.least("n_a", "n_b"), percent))
                  .drop("of_a", "of_b"))
 
-    # Many have it: pairs that share dense tokens alone lie among the sets with enough of them.
-    full = known.where(F.col("dense") >= least_shared(needed(F.col("n"), percent), percent))
-    near = crowded.join(full, "print", "left_semi")
+    # Many have it: pairs that share dense tokens alone lie among the sets with enough of them. Such
+    # a pair also shares one when each set leaves out its most frequent ones, all but one of those needed.
+    least = least_shared(needed(F.col("n"), percent), percent)
+    rarest = Window.partitionBy("print").orderBy("count", "token")
+    near = (crowded.join(known.where(F.col("dense") >= least), "print").join(dense, "token")
+            .withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= F.col("dense") - least + 1))
     hubs = near.groupBy("token").agg(F.min("print").alias("b"))
     stars = near.join(hubs, "token").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
     return pairs.select("a", "b").unionByName(stars)
