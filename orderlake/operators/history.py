@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import parse_instant, parse_money, utc_date
+from orderlake.operators.ranges import running_total
 from orderlake.schemas import MONEY
+from orderlake.session import checkpoint_root
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -117,6 +119,91 @@ def bronze_parse_failures(docs: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_rate(docs: DataFrame, max_rate: float = 0.01) -> DataFrame:
+    """Per landing day: documents, those quarantined as unparsable, their share, and FAIL above ``max_rate``."""
+    counts = docs.groupBy(utc_date(F.col("landed_at")).alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("documents"), F.count("corrupt_record").alias("quarantined"))
+    rate = F.col("quarantined") / F.col("documents")
+    return counts.withColumn("quarantine_rate", rate).withColumn(
+        "status", F.when(F.col("quarantine_rate") > max_rate, "FAIL").otherwise("PASS"))
+
+
+def _unit_counts() -> tuple[Column, Column]:
+    """A document's purchase units, and those of them that silver keeps; only amounts are read."""
+    values = F.col("purchase_units.amount.value")
+    usable = F.size(F.filter(values, lambda value: parse_money(value).isNotNull()))
+    units = F.when(values.isNotNull(), F.size(values)).otherwise(0)
+    return units, F.when(values.isNotNull() & F.col("id").isNotNull(), usable).otherwise(0)
+
+
+def audit_bronze_files(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """Every bronze file that is listed or was read, with what became of its documents and purchase units.
+
+    Documents are counted per file before the listing is joined. ``state`` is
+    unlisted, read, empty or unread, in this order.
+    """
+    units, kept = _unit_counts()
+    corrupt = F.col("corrupt_record").isNotNull()
+    read = docs.groupBy(F.col("source_file").alias("path")).agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(corrupt).alias("corrupt"),
+        F.count_if(~corrupt & (units == 0)).alias("without_units"),
+        F.sum(kept).alias("silver_rows"), F.sum(units - kept).alias("dropped_rows"))
+    listed = files.where((F.col("layer") == "bronze") & F.col("path").endswith(".json")).select(
+        "path", "length", F.lit(True).alias("listed"))
+    counts = ["documents", "corrupt", "without_units", "silver_rows", "dropped_rows"]
+    state = (F.when(F.col("listed").isNull(), "unlisted").when(F.col("documents") > 0, "read")
+             .when(F.col("length") == 0, "empty").otherwise("unread"))
+    return listed.join(read, "path", "full").fillna(0, counts).select("path", "length", *counts, state.alias("state"))
+
+
+def lost_orders(docs: DataFrame) -> DataFrame:
+    """Orders of which no document reached silver, with the reason: bad_amount, no_units or unparsable.
+
+    The id of an unparsable document is read from its text, if it is whole there.
+    """
+    after_key = F.regexp_extract("corrupt_record", r'(?s)"id"\s*:(.*)', 1)
+    order_id = F.coalesce("id", F.regexp_extract(after_key, r'^\s*"([^"]*)"', 1))
+    units, kept = _unit_counts()
+    orders = (docs.select(order_id.alias("order_id"), "landed_at", "corrupt_record", units.alias("units"), kept.alias("kept"))
+              .where("order_id <> ''").groupBy("order_id").agg(
+                  F.count(F.lit(1)).alias("documents"), F.max("landed_at").alias("last_landed_at"),
+                  F.sum("kept").alias("kept"), F.max("units").alias("units"),
+                  F.count_if(F.col("corrupt_record").isNull()).alias("parsed")))
+    reason = F.when(F.col("units") > 0, "bad_amount").when(F.col("parsed") > 0, "no_units").otherwise("unparsable")
+    return orders.where("kept = 0").select("order_id", "documents", "last_landed_at", reason.alias("reason"))
+
+
+def checkout_conversion(docs: DataFrame) -> DataFrame:
+    """Per month of creation: orders, those ever completed, cancelled or refunded, and the median hours to completion.
+
+    The median is exact. Orders are placed by ranges of their delay, so that no task
+    holds all of a month.
+    """
+    status, updated = F.col("status"), parse_instant(F.col("update_time"))
+    ever = lambda *values: F.max(F.coalesce(status.isin(*values), F.lit(False)).cast("int"))
+    created = F.min(parse_instant(F.col("create_time")))
+    completed_at = F.min(F.when(status == "COMPLETED", updated))
+    orders = _has_id(docs).groupBy("id").agg(
+        F.trunc(utc_date(created), "month").alias("order_month"), ever("COMPLETED", "REFUNDED").alias("completed"),
+        ever("CANCELLED").alias("cancelled"), ever("REFUNDED").alias("refunded"),
+        (F.unix_micros(completed_at) - F.unix_micros(created)).alias("micros"))
+    checkpoint_root(docs.sparkSession)
+    orders = orders.checkpoint()
+    months = orders.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("completed").alias("completed_orders"),
+        F.sum("cancelled").alias("cancelled_orders"), F.sum("refunded").alias("refunded_orders"),
+        F.count("micros").alias("timed"))
+    timed = orders.where(F.col("micros").isNotNull()).select("order_month", "micros")
+    placed = running_total(timed, F.lit(1), "place", "micros", within=("order_month",))
+    sizes = months.where("timed > 0").select("order_month", "timed")
+    middle = F.col("place").between(F.floor((F.col("timed") - 1) / 2), F.floor(F.col("timed") / 2))
+    medians = placed.join(sizes, "order_month").where(middle).groupBy("order_month").agg(
+        (F.avg("micros") / _MICROS_PER_HOUR).alias("median_hours"))
+    return months.join(medians, "order_month", "left").select(
+        "order_month", "orders", "completed_orders", "cancelled_orders", "refunded_orders",
+        (100 * F.col("completed_orders") / F.col("orders")).alias("conversion_pct"), "median_hours")
+
+
 def scan_bronze_month_rows(docs: DataFrame) -> DataFrame:
     """Document-level view of one month's landed documents."""
     # One per-field array has the units' count and nullness, and is all Spark reads.
@@ -149,12 +236,13 @@ def in_month(source_file: Column, year: int, month: int) -> Column:
 _VERSION = "_version"
 
 
-def order_versions(docs: DataFrame) -> DataFrame:
+def order_versions(docs: DataFrame, *further: Column) -> DataFrame:
     """Each landed document with an id, as one comparable version of its order.
 
     The version is a struct ordered by (update instant, landing instant): Spark
     orders structs field by field with nulls smallest, so ``max`` over versions
-    picks the latest, and a null update instant is the oldest.
+    picks the latest, and a null update instant is the oldest. ``further`` columns
+    decide between versions that are otherwise the same.
     """
     # The per-field array of amount texts: Spark reads only that column of the units.
     units = F.col("purchase_units.amount.value")
@@ -173,12 +261,13 @@ def order_versions(docs: DataFrame) -> DataFrame:
             F.col("source_file"),
             F.coalesce(F.size(units), F.lit(0)).cast("int").alias("unit_count"),
             gross.try_cast(MONEY).alias("gross_amount"),
+            *further,
         ).alias(_VERSION),
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Keep the newest version per order id (``max`` combines map-side)."""
+def latest_versions(versions: DataFrame, *further: str) -> DataFrame:
+    """Keep the newest version per order id (``max`` combines map-side), with the named further fields."""
     latest = versions.groupBy("order_id").agg(F.max(_VERSION).alias(_VERSION))
     return latest.select(
         "order_id",
@@ -189,6 +278,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         F.col(f"{_VERSION}.landed_at").alias("landed_at"),
         F.col(f"{_VERSION}.unit_count").alias("unit_count"),
         F.col(f"{_VERSION}.gross_amount").alias("gross_amount"),
+        *[F.col(f"{_VERSION}.{name}").alias(name) for name in further],
     )
 
 

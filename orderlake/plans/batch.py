@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import TYPE_CHECKING
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from orderlake.operators import gold, history, quality, silver
 from orderlake.schemas import GOLD_TABLES, SILVER, SILVER_COLUMNS
 from orderlake.session import checkpoint_root, configure, scratch_dir
 from orderlake.sources import bronze_lake, tables
-from orderlake.sources.listing import has_data_file, list_lake
+from orderlake.sources.listing import list_lake
 
 if TYPE_CHECKING:
     from orderlake.sources.serving import ServingTarget
@@ -32,6 +33,14 @@ def _lake(spark: SparkSession, lake: str | None, label: str) -> str:
     return (lake or scratch_dir(spark, label)).rstrip("/")
 
 
+def _observed(observation: Observation, rows: DataFrame) -> int:
+    """Rows counted while they were written; Spark observes nothing where it knows a table to be empty."""
+    try:
+        return observation.get["rows"]
+    except Py4JJavaError:
+        return rows.count()
+
+
 # --- silver ---------------------------------------------------------------------
 
 
@@ -55,7 +64,7 @@ def write_silver(docs: DataFrame, silver_root: str) -> SilverWrite:
     observed_docs = docs.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows = silver.silver_orders(observed_docs).observe(written_obs, F.count(F.lit(1)).alias("rows"))
     rows.write.mode("overwrite").partitionBy("order_status").parquet(silver_root)
-    return SilverWrite(silver_root, read_obs.get["rows"], written_obs.get["rows"])
+    return SilverWrite(silver_root, _observed(read_obs, docs), _observed(written_obs, silver.silver_orders(docs)))
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -97,7 +106,7 @@ def write_gold(silver_rows: DataFrame, gold_root: str) -> GoldWrite:
     counts = {r["gold_table"]: r["n"] for r in stacked.groupBy("gold_table").agg(F.count(F.lit(1)).alias("n")).collect()}
     for table, df in gold.split_gold(stacked).items():
         df.write.mode("overwrite").parquet(f"{gold_root}/{table}")
-    return GoldWrite(gold.gold_long(stacked), read_obs.get["rows"], {t: counts.get(t, 0) for t in GOLD_TABLES})
+    return GoldWrite(gold.gold_long(stacked), _observed(read_obs, silver_rows), {t: counts.get(t, 0) for t in GOLD_TABLES})
 
 
 def silver_to_gold(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -245,6 +254,15 @@ def bronze_parse_failures(spark: SparkSession, root: str, lake: str | None = Non
     return spark.read.parquet(f"{lake}/quarantine/orders")
 
 
+def lost_orders(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Orders that never reached silver, written as a manifest of ids to fetch again."""
+    configure(spark)
+    lake = _lake(spark, lake, "lake")
+    found = history.lost_orders(tables.order_docs(spark, root))
+    found.write.mode("overwrite").parquet(f"{lake}/manifests/lost_orders")
+    return spark.read.schema(found.schema).parquet(f"{lake}/manifests/lost_orders")
+
+
 SAMPLE_SIZE = 100
 
 # Timestamps in JSON output keep all six fraction digits and the offset.
@@ -299,12 +317,6 @@ class QualityGateError(RuntimeError):
     """Raised when the daily run's quality suite reports a failed check."""
 
 
-def _gate_layer(spark: SparkSession, lake: str, layer: str) -> None:
-    """Stop the run when a layer just written holds no data file."""
-    if not has_data_file(spark, f"{lake}/{layer}", quality.LAYER_SUFFIXES[layer]):
-        raise QualityGateError(f"layer {layer} has no data files under {lake}")
-
-
 def report_checks(results: DataFrame) -> tuple[int, list[str]]:
     """Print total, passed and failed counts and the failed names; return the failures."""
     rows = results.collect()
@@ -329,11 +341,11 @@ def run_daily_batch(
 
     Each stage reads only what the previous one wrote: silver is built from the
     landed JSON, gold from silver's table root, and the checks from the written
-    layers, with the quarantined documents counted as landed. After each layer is
-    written, the run stops if it holds no data file. ``files`` is the lake listing the
-    file checks assess (the lake is listed when it is not given). Serving is loaded when a target is given. The
-    per-stage summary is written under ``{lake}/_runs`` before the run fails on
-    a failed check, so a failed run still leaves its summary.
+    layers, with the quarantined documents counted as landed. All stages run, also when
+    a layer stays empty. ``files`` is the lake listing the file checks assess (the lake is
+    listed when it is not given). Serving is loaded when a target is given and gold is not
+    empty. The per-stage summary is written under ``{lake}/_runs``; only then does the run
+    fail on an empty layer or a failed check.
     """
     configure(spark)
     lake = _lake(spark, lake, "lake")
@@ -348,15 +360,13 @@ def run_daily_batch(
     )
     quarantine_parse_failures(docs, f"{lake}/quarantine/orders")
 
-    _gate_layer(spark, lake, "bronze")
     landed = bronze_lake.scan_bronze(spark, f"{lake}/bronze")
     written = write_silver(landed, f"{lake}/silver/orders")
-    _gate_layer(spark, lake, "silver")
     silver_rows = read_silver(spark, written.path)
     gold_write = write_gold(silver_rows, f"{lake}/gold")
-    _gate_layer(spark, lake, "gold")
+    empty = [layer for layer, rows in (("bronze", landed), ("silver", silver_rows), ("gold", gold_write.long)) if rows.isEmpty()]
 
-    if serving is not None:
+    if serving is not None and not empty:
         from orderlake.sources.serving import load_gold_to_serving
 
         load_gold_to_serving(spark, f"{lake}/gold", serving)
@@ -365,11 +375,12 @@ def run_daily_batch(
     daily = spark.read.parquet(f"{lake}/gold/daily_revenue")
     quarantined = spark.read.parquet(f"{lake}/quarantine/orders").select("corrupt_record")
     received = landed.unionByName(quarantined, allowMissingColumns=True)
-    results = quality.quality_suite(listing, received, silver_rows, daily, spark.read.parquet(written.path).columns)
+    columns = SILVER_COLUMNS if empty else spark.read.parquet(written.path).columns
+    results = quality.quality_suite(listing, received, silver_rows, daily, columns)
     failures, _ = report_checks(results)
 
     stages = [
-        ("bronze_read", bronze_obs.get["rows"]),
+        ("bronze_read", _observed(bronze_obs, docs)),
         ("silver_written", written.silver_written),
         *[(t, gold_write.table_rows[t]) for t in GOLD_TABLES],
         ("checks_failed", failures),
@@ -379,6 +390,8 @@ def run_daily_batch(
         "run_id string, run_date date, stage string, rows bigint",
     )
     summary.coalesce(1).write.mode("overwrite").parquet(f"{lake}/_runs/run_id={run_id}")
+    if fail_on_check and empty:
+        raise QualityGateError(f"no data in {', '.join(empty)} in run {run_id}")
     if fail_on_check and failures:
         raise QualityGateError(f"{failures} quality checks failed in run {run_id}")
     return summary

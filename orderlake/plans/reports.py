@@ -11,8 +11,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators import catalog, gold, history, payers, quality, reporting, silver, stats
+from orderlake.functions import utc_date
+from orderlake.operators import catalog, forecast, gold, history, payers, quality, reporting, silver, stats
 from orderlake.session import checkpoint_root, configure
 from orderlake.sources import tables
 
@@ -202,6 +204,31 @@ def top_payers(spark: SparkSession, root: str) -> DataFrame:
     return payers.top_payers(_units(spark, root))
 
 
+def payer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How recently, how often and for how much each payer orders, scored from 1 to 5."""
+    return payers.payer_rfm_scores(_docs(spark, root))
+
+
+def payer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """The share of each month's new payers that order again in later months."""
+    return payers.payer_retention_cohorts(_units(spark, root, "value"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue products that the same payers buy, and how much more often than by chance."""
+    return payers.products_bought_together(_units(spark, root, "description"), tables.product_catalog(spark, root))
+
+
+def forecast_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's completed revenue for the next thirty days, with a backtest on the last thirty."""
+    docs = _docs(spark, root)
+    newest = docs.agg(F.date_sub(utc_date(F.max("landed_at")), 1)).first()[0]
+    last_day = F.lit(newest).cast("date")
+    checkpoint_root(spark)
+    daily = forecast.daily_category_revenue(_units(spark, root, "category"), last_day).checkpoint()
+    return forecast.forecast_category_revenue(daily, last_day)
+
+
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_order_value_quantiles(_silver(spark, root, "category"))
 
@@ -231,6 +258,21 @@ def landing_volume(spark: SparkSession, root: str) -> DataFrame:
     return history.landing_volume(_docs(spark, root), tables.lake_files(spark, root))
 
 
+def dq_quarantine_rate(spark: SparkSession, root: str, max_rate: float = 0.01) -> DataFrame:
+    """The share of each landing day's documents that did not parse, and whether it is above ``max_rate``."""
+    return history.quarantine_rate(_docs(spark, root), max_rate)
+
+
+def audit_bronze_files(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each bronze file was read, and what became of its documents and purchase units."""
+    return history.audit_bronze_files(_docs(spark, root), tables.lake_files(spark, root))
+
+
+def checkout_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's orders were ever completed, cancelled or refunded, and how fast."""
+    return history.checkout_conversion(_docs(spark, root))
+
+
 def upsert_latest_orders(spark: SparkSession, root: str) -> DataFrame:
     """Each order's latest version over every landed document (one merge of all)."""
     return history.upsert_latest_orders(_docs(spark, root))
@@ -258,9 +300,14 @@ def dq_bronze_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_bronze_checks(tables.lake_files(spark, root), _docs(spark, root))
 
 
-def dq_silver_checks(spark: SparkSession, root: str) -> DataFrame:
+def dq_silver_checks(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
+    """The seven silver checks, over the silver table at ``silver_root`` or over silver derived from the documents."""
+    files = tables.lake_files(spark, root)
+    if silver_root:
+        written = spark.read.parquet(silver_root)
+        return quality.dq_silver_checks(files, written, written.columns)
     sil = _silver(spark, root, "currency_code")
-    return quality.dq_silver_checks(tables.lake_files(spark, root), sil, sil.columns)
+    return quality.dq_silver_checks(files, sil, sil.columns)
 
 
 def dq_gold_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,5 @@ SELECT 'daily_revenue_report', 'pk_report_date',
 UNION ALL
 SELECT 'payment_method_summary', 'pk_payment_method',
        CAST(count(*) FILTER (WHERE payment_method IS NULL) + count(payment_method) - count(DISTINCT payment_method) AS BIGINT) FROM pm
+UNION ALL
+SELECT 'payment_method_summary', 'len_payment_method_50', count(*) FILTER (WHERE length(payment_method) > 50) FROM pm

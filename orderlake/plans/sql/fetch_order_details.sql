@@ -1,7 +1,7 @@
 WITH requested AS (SELECT DISTINCT order_id AS requested_id FROM order_manifest),
 latest AS (
     SELECT order_id, fetched_at, http_status, body, error
-    FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, http_status DESC NULLS LAST, body DESC NULLS LAST, error DESC NULLS LAST) AS rk
+    FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, body DESC NULLS LAST, http_status DESC NULLS LAST, error DESC NULLS LAST) AS rk
           FROM api_responses)
     WHERE rk = 1
 ),

@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import silver
@@ -143,21 +144,18 @@ def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, wo
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
-def test_daily_run_stops_at_an_empty_layer(spark, workdir):
-    import os
-
-    from tests.docs import doc
-
-    # Made-up documents that all fail to parse, so bronze receives no file.
+@pytest.mark.parametrize("unparsable", [0, 3])
+def test_daily_run_without_usable_documents_leaves_a_summary(spark, workdir, unparsable):
+    # Made-up documents that all fail to parse, or none at all.
     root = f"{workdir}/tables"
-    os.makedirs(root)
-    frame(spark, [doc(None, None, None, None, None, corrupt='{"id": "X')]).write.parquet(f"{root}/order_docs.parquet")
-    try:
-        batch.run_daily_batch(spark, root, lake=f"{workdir}/lake")
-        stopped = None
-    except batch.QualityGateError as err:
-        stopped = str(err)
-    assert stopped is not None and "bronze" in stopped
+    frame(spark, [doc(None, None, None, None, None, corrupt='{"id": "X')] * unparsable).write.parquet(f"{root}/order_docs.parquet")
+    summary = batch.run_daily_batch(spark, root, lake=f"{workdir}/a", fail_on_check=False)
+    rows = {r["stage"]: r["rows"] for r in summary.collect()}
+    assert len(rows) == 7 and rows["bronze_read"] == unparsable and rows["checks_failed"] > 0
+    assert [rows[stage] for stage in ("silver_written", "daily_revenue", "category_summary", "payment_summary", "country_summary")] == [0] * 5
+    with pytest.raises(batch.QualityGateError, match="bronze"):
+        batch.run_daily_batch(spark, root, lake=f"{workdir}/b")
+    assert spark.read.parquet(f"{workdir}/b/_runs").count() == 7
 
 
 def test_list_lake_paths_and_layers(spark, tables_root, workdir):

@@ -108,12 +108,13 @@ def test_api_body_checks(spark):
     assert all(v == ("SKIP", 0) for v in empty.values())
 
 
-def test_table_constraints_has_eleven_rows(spark):
+def test_table_constraints_has_twelve_rows(spark):
     sil = silver.silver_orders(frame(spark, edge_documents()))
     tx = reporting.transactions_gold(sil)
     rows = quality.dq_table_constraints(tx, reporting.daily_revenue_report(tx), reporting.payment_method_summary(tx)).collect()
     got = {(r["table_name"], r["constraint_name"]): r["violations"] for r in rows}
-    assert len(got) == 11
+    assert len(got) == 12
+    assert got[("payment_method_summary", "len_payment_method_50")] == 0
     assert got[("transactions_gold", "not_null_transaction_date")] == 1
     assert got[("daily_revenue_report", "pk_report_date")] == 1
     assert got[("payment_method_summary", "pk_payment_method")] == 1
