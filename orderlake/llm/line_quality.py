@@ -130,14 +130,17 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id share one verdict: kept if any of them is.
     """
-    plan = (verdicts.where("kept").select(F.col("doc_id").alias("_id"), "common_lines")
+    columns, schema = documents.columns, documents.schema
+    lines = "common_lines"
+    while lines in map(str.lower, columns):
+        lines = f"_{lines}"
+    plan = (verdicts.where("kept").select(F.col("doc_id").alias("_id"), F.col("common_lines").alias("_lines"))
             .dropDuplicates(["_id"]))
-    rows = documents.join(plan, documents["doc_id"] == plan["_id"])
-    columns = documents.columns
-    schema = documents.select(*columns).schema
+    rows = (documents.select(F.struct(*columns).alias("_row")).join(plan, F.col("_row.doc_id") == F.col("_id"))
+            .select("_row.*", F.col("_lines").alias(lines)))
 
     def clean(batch: dict[str, list]) -> dict[str, list]:
-        for i, (text, common) in enumerate(zip(batch["text"], batch["common_lines"], strict=True)):
+        for i, (text, common) in enumerate(zip(batch["text"], batch[lines], strict=True)):
             if common:
                 known = set(common)
                 text = "\n".join(x for x in text.split("\n") if not x.strip(SPACES) or line_hash(x) not in known)
@@ -146,5 +149,5 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
                     batch["n_chars"][i] = len(text)
         return {name: batch[name] for name in columns}
 
-    return by_batch(rows.select(*columns, "common_lines"), clean,
+    return by_batch(rows, clean,
                     ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema))

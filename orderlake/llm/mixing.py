@@ -174,12 +174,13 @@ def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
     plan = taken.where("taken > 0").select(
         F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rows = (documents.join(plan, documents["doc_id"] == plan["_id"])
+    row = F.col("_row")
+    rows = (documents.select(F.struct(*documents.columns).alias("_row")).join(plan, row["doc_id"] == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))))
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    words = F.split(row["text"], r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     part = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text")))
+    rows = rows.withColumn("_row", row.withField("text", F.when(F.col("_words") < F.col("_size"), part).otherwise(row["text"])))
     if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return rows.select(*documents.columns)
+        rows = rows.withColumn("_row", row.withField("n_chars", F.length(row["text"]).cast(documents.schema["n_chars"].dataType)))
+    return rows.select("_row.*")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import (jaccard, licenses, line_quality, mixing, nearest, packing, repetitions, resampling, sharding, simhash,
                            token_files, toxicity, url_filter)
-from orderlake.llm.common import cut, running_total, stored, table
+from orderlake.llm.common import cut, stored, table
 from orderlake.llm.tokens import load_spec
+from orderlake.operators.ranges import running_total
 from orderlake.session import scratch_dir
 
 #: From this score on, a document counts as toxic.

@@ -28,8 +28,8 @@ TARGETS = ("you", "your", "youre", "ya", "he", "she", "they", "du", "ihr", "tu",
 NEGATIONS = ("not", "never", "no", "isnt", "arent", "nicht", "kein", "keine", "jamais", "nunca")
 SPEECH = ("said", "says", "wrote", "called", "quoted", "claimed", "sagte", "dit", "dijo")
 
-#: How far a matched clause shows that its document is toxic, by mark.
-WEIGHTS = {"aimed": 0.97, "insult": 0.9, "menace": 0.9, "reported": 0.4, "denied": 0.25}
+#: How far a matched clause shows that its document is toxic, by mark. One insult at nobody is not enough.
+WEIGHTS = {"aimed": 0.97, "insult": 0.69, "menace": 0.9, "reported": 0.4, "denied": 0.25}
 
 #: Words after a negation that it still reaches.
 REACH = 3
@@ -127,7 +127,10 @@ def lexicon(stems: dict[bytes, float] | None = None) -> Lexicon:
 
 
 def marks(text: str | None, known: Lexicon) -> list[tuple[str, float]]:
-    """The marks that the grammar gives the clauses of a whole text, with the word's certainty."""
+    """The marks that the grammar gives the clauses of a whole text, with the certainty of the insult or threat.
+
+    A target that follows an insult turns the insult's own mark into an aimed one.
+    """
     plain = (text or "").lower().replace("'", "").encode("utf-8", "replace")
     distinct = set(plain.translate(_WORDS).split())
     if known.heads.isdisjoint([word[:STEM[0]] for word in distinct]):
@@ -141,8 +144,10 @@ def marks(text: str | None, known: Lexicon) -> list[tuple[str, float]]:
         for word in clause.translate(_WORDS).split():
             kind, sure = kinds[word]
             state, mark = GRAMMAR[state, kind]
-            if mark in WEIGHTS:
-                found.append((mark, sure or 1.0))
+            if mark == "aimed" and kind == "target":
+                found[-1] = mark, found[-1][1]
+            elif mark in WEIGHTS:
+                found.append((mark, sure))
     return found
 
 
@@ -172,7 +177,7 @@ def learn_stems(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOX
     sample = (labels.where("toxic = 1").orderBy(order).limit(toxic_sample)
               .unionByName(labels.where("toxic = 0").orderBy(order).limit(clean_sample))
               .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).distinct())
-    texts = documents.join(F.broadcast(sample), documents["doc_id"] == sample["_id"]).select("text", "toxic")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "toxic")
 
     def describe(rows: dict[str, list]) -> dict[str, list]:
         counts = [stem_counts(text) for text in rows["text"]]

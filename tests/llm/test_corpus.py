@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from orderlake.llm import (components, licenses, line_quality, mixing, nearest, packing, sharding, simhash, token_files,
                            tokens, toxicity, url_filter)
-from orderlake.llm.common import running_total
 from orderlake.llm.tokens import Encoder, load_spec
+from orderlake.operators.ranges import running_total
 
 SCHEMA = "doc_id long, text string, source string, score string, size string, print string"
 
@@ -74,19 +74,22 @@ def test_grammar_marks_clauses():
     known = toxicity.lexicon()
     said = lambda text: [mark for mark, _ in toxicity.marks(text, known)]
     assert said("You idiot") == ["aimed"]
-    assert said("an idiot, you know") == ["insult", "aimed"]
+    assert said("an idiot, you know") == ["aimed"] and said("an idiot, an idiot, you") == ["insult", "aimed"]
     assert said("he is not an idiot") == ["denied"]
     assert said("She wrote idiot") == ["reported"]
     assert said("They kill time") == ["menace"] and said("kill time") == []
     assert said("not. idiot") == ["insult"]
     assert said(None) == said("") == []
+    rated = lambda text: toxicity.score(toxicity.marks(text, toxicity.lexicon({b"green": 0.3})))
+    assert rated("green you") == rated("you green") < 0.5
+    assert rated("an idiot") < 0.7 < min(rated("an idiot. a moron"), rated("you idiot"), rated("idiot, you"))
 
 
 def test_toxic_stems_are_learned(spark):
-    # Made-up labels: documents with a word on "grumf" are toxic.
+    # Made-up labels: documents that call somebody a word on "grumf" are toxic.
     draw = random.Random(1)
     word = lambda: "".join(draw.choice("aeiourstln") for _ in range(6))
-    made = [(i, " ".join([word() for _ in range(40)] + ["grumf" + draw.choice(["", "er", "ig"])] * (i % 4 == 0)), int(i % 4 == 0))
+    made = [(i, " ".join([word() for _ in range(40)] + ["you"] + ["grumf" + draw.choice(["", "er", "ig"])] * (i % 4 == 0)), int(i % 4 == 0))
             for i in range(400)]
     frame = spark.createDataFrame(made, "doc_id long, text string, toxic int")
     stems = toxicity.learn_stems(frame.select("doc_id", "text"), frame.where("doc_id < 200").select("doc_id", "toxic"))
