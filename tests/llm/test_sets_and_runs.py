@@ -159,8 +159,8 @@ def test_run_report(spark):
     rows = {row[0]: tuple(row)[1:] for row in queries.repeated_stretches(
         frame(spark, [(1, None), (2, "a b c " * 5 + "x " + "y " * 15), (3, "a b")])).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    assert rows[1] == (0, None, None, None, None, None, digest(""), digest(""))
-    assert rows[2] == (2, 0, 15, 3, 5000, None, None)[:5] + (digest("0,15,3\n16,15,1\n"), digest("a b c x y"))
+    assert rows[1] == (0, None, None, None, None, digest(""), digest(""))
+    assert rows[2] == (2, 0, 15, 3, 5000, digest("0,15,3\n16,15,1\n"), digest("a b c x y"))
     assert rows[3][-1] == digest("a b")
 
 
