@@ -236,13 +236,14 @@ def in_month(source_file: Column, year: int, month: int) -> Column:
 _VERSION = "_version"
 
 
-def order_versions(docs: DataFrame, *further: Column) -> DataFrame:
+def order_versions(docs: DataFrame, *further: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each landed document with an id, as one comparable version of its order.
 
     The version is a struct ordered by (update instant, landing instant): Spark
     orders structs field by field with nulls smallest, so ``max`` over versions
     picks the latest, and a null update instant is the oldest. ``further`` columns
-    decide between versions that are otherwise the same.
+    decide between versions that are otherwise the same; ``keep`` names document
+    columns to carry beside the version.
     """
     # The per-field array of amount texts: Spark reads only that column of the units.
     units = F.col("purchase_units.amount.value")
@@ -263,9 +264,22 @@ def order_versions(docs: DataFrame, *further: Column) -> DataFrame:
             gross.try_cast(MONEY).alias("gross_amount"),
             *further,
         ).alias(_VERSION),
+        *keep,
     )
 
 
+def latest_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """order_id and the named columns of the documents that hold an order's latest version.
+
+    Several documents remain for an order when they differ only in what the version
+    does not compare. Documents are matched by order and version together, so the
+    documents of an order that was sent very often are spread over tasks.
+    """
+    versions = order_versions(docs, keep=keep)
+    newest = versions.groupBy("order_id").agg(F.max(_VERSION).alias(_VERSION))
+    return versions.join(newest, ["order_id", _VERSION], "left_semi").drop(_VERSION)
+
+
 def latest_versions(versions: DataFrame, *further: str) -> DataFrame:
     """Keep the newest version per order id (``max`` combines map-side), with the named further fields."""
     latest = versions.groupBy("order_id").agg(F.max(_VERSION).alias(_VERSION))
@@ -322,3 +336,42 @@ def latest_order_daily_revenue(latest: DataFrame) -> DataFrame:
         F.sum(F.when(completed, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY))).try_cast(MONEY).alias("completed_amount"),
         F.count_if(refunded).alias("refunded_orders"),
     )
+
+
+def revenue_restatements(docs: DataFrame, last_close: Column) -> DataFrame:
+    """Completed revenue per order month, as known at each month's close up to ``last_close``.
+
+    An order has at most one row per landing month, whose running maximum is the version
+    known at that month's close. Only changes are summed: an order that changes is taken
+    out of its old order month and added to its new one. The totals, one row per close
+    and order month, are then carried on to the closes without a change.
+    """
+    landed = F.col(f"{_VERSION}.landed_at")
+    close = F.add_months(F.trunc(utc_date(landed), "month"), 1)
+    monthly = (order_versions(docs).where(landed.isNotNull())
+               .groupBy("order_id", close.alias("close_date")).agg(F.max(_VERSION).alias(_VERSION)))
+
+    by_close = Window.partitionBy("order_id").orderBy("close_date")
+    known = monthly.withColumn(_VERSION, F.max(_VERSION).over(by_close))
+    completed = F.when(F.col(f"{_VERSION}.order_status") == "COMPLETED", F.col(f"{_VERSION}.gross_amount"))
+    state = F.struct(F.trunc(utc_date(F.col(f"{_VERSION}.created_at")), "month").alias("order_month"),
+                     F.coalesce(completed, F.lit(0).cast(MONEY)).alias("amount"))
+    states = known.select("order_id", "close_date", state.alias("new")).withColumn("old", F.lag("new").over(by_close))
+    change = lambda side, sign: F.struct(F.col(f"{side}.order_month").alias("order_month"), F.lit(sign).alias("orders"),
+                                         (F.col(f"{side}.amount") * sign).cast(MONEY).alias("amount"))
+    changes = (states.where(~F.col("new").eqNullSafe(F.col("old")))
+               .select("close_date", F.explode(F.when(F.col("old").isNull(), F.array(change("new", 1)))
+                                               .otherwise(F.array(change("new", 1), change("old", -1)))).alias("each"))
+               .groupBy("close_date", "each.order_month")
+               .agg(F.sum("each.orders").alias("orders"), F.sum("each.amount").alias("restated_by")))
+
+    by_month = Window.partitionBy("order_month").orderBy("close_date")
+    until = F.coalesce(F.add_months(F.lead("close_date").over(by_month), -1), last_close)
+    totals = changes.select("order_month", "restated_by", F.col("close_date").alias("changed"), until.alias("until"),
+                            F.sum("orders").over(by_month).alias("orders"),
+                            F.sum("restated_by").over(by_month).alias("completed_amount"))
+    closes = F.explode(F.sequence("changed", "until", F.expr("interval 1 month")))
+    restated = F.when(F.col("close_date") == F.col("changed"), F.col("restated_by")).otherwise(0)
+    return totals.where("orders > 0").withColumn("close_date", closes).select(
+        "close_date", "order_month", "orders", F.col("completed_amount").cast("decimal(28,2)").alias("completed_amount"),
+        restated.cast("decimal(28,2)").alias("restated_by"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import utc_date
-from orderlake.operators import gold, history, quality, silver
+from orderlake.operators import cleaning, gold, history, quality, silver
 from orderlake.schemas import GOLD_TABLES, SILVER, SILVER_COLUMNS
 from orderlake.session import checkpoint_root, configure, scratch_dir
 from orderlake.sources import bronze_lake, tables
@@ -263,6 +263,25 @@ def lost_orders(spark: SparkSession, root: str, lake: str | None = None) -> Data
     return spark.read.schema(found.schema).parquet(f"{lake}/manifests/lost_orders")
 
 
+def clean_orders(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Trusted order rows under ``{lake}/clean``; what can't be trusted goes to the quarantine.
+
+    Rows with a reject_reason and whole documents without an id are quarantined
+    apart. Returns the rows of both tables of order rows.
+    """
+    configure(spark)
+    lake = _lake(spark, lake, "lake")
+    docs = tables.order_docs(spark, root)
+    checkpoint_root(spark)
+    rows = cleaning.clean_orders(docs, tables.product_catalog(spark, root)).checkpoint()
+    clean, rejected = f"{lake}/clean/orders", f"{lake}/quarantine/order_rows"
+    rows.where("reject_reason IS NULL").write.mode("overwrite").parquet(clean)
+    rows.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(rejected)
+    nameless = cleaning.with_trimmed_ids(docs).where("id IS NULL OR id = ''")
+    nameless.write.mode("overwrite").parquet(f"{lake}/quarantine/orders_without_id")
+    return spark.read.schema(rows.schema).parquet(clean, rejected)
+
+
 SAMPLE_SIZE = 100
 
 # Timestamps in JSON output keep all six fraction digits and the offset.

@@ -283,6 +283,13 @@ def latest_order_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return history.latest_order_daily_revenue(upsert_latest_orders(spark, root))
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's completed revenue changed, at every later month's close."""
+    docs = _docs(spark, root)
+    newest = docs.agg(F.add_months(F.trunc(utc_date(F.max("landed_at")), "month"), 1)).first()[0]
+    return history.revenue_restatements(docs, F.lit(newest).cast("date"))
+
+
 # --- quality ---------------------------------------------------------------------
 
 
@@ -340,6 +347,14 @@ def dq_api_response_checks(spark: SparkSession, root: str) -> DataFrame:
 # --- order API -------------------------------------------------------------------
 
 
+def api_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the order API sends, and whether bronze has a place for it."""
+    from orderlake.sources.api import field_inventory
+
+    configure(spark)
+    return field_inventory(tables.api_responses(spark, root))
+
+
 def fetch_order_details(spark: SparkSession, root: str) -> DataFrame:
     """Normalised order records for every manifest id, from the stored API responses."""
     from orderlake.sources.api import normalize_orders
