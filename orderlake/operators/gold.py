@@ -70,7 +70,18 @@ def _aov() -> Column:
 
 def daily_revenue(silver: DataFrame, legacy_refund_count: bool = False) -> DataFrame:
     """Per UTC order day: rows, gross, completed-only revenue, mean amount, refunds."""
-    return daily_measures(rollup(_order_date(silver), ["order_date"], legacy_refund_count))
+    return daily_measures(daily_totals(silver, legacy_refund_count))
+
+
+def daily_totals(silver: DataFrame, legacy_refund_count: bool = False) -> DataFrame:
+    """Exact measures per UTC order day, which can be added up later."""
+    return rollup(_order_date(silver), ["order_date"], legacy_refund_count)
+
+
+def add_daily_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The exact daily measures of two disjoint sets of rows taken together."""
+    sums = [F.sum(name).cast(totals.schema[name].dataType).alias(name) for name in (_N, _GROSS, _NET, _REFUNDS)]
+    return totals.unionByName(more).groupBy("order_date").agg(*sums)
 
 
 def daily_measures(agg: DataFrame) -> DataFrame:

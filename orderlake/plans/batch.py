@@ -18,11 +18,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import utc_date
 from orderlake.operators import cleaning, gold, history, quality, silver
 from orderlake.schemas import GOLD_TABLES, SILVER, SILVER_COLUMNS
 from orderlake.session import checkpoint_root, configure, scratch_dir
-from orderlake.sources import bronze_lake, tables
+from orderlake.sources import bronze_lake, tables, versions
 from orderlake.sources.listing import list_lake
 
 if TYPE_CHECKING:
@@ -170,57 +169,56 @@ def _instant(value: datetime | str) -> Column:
     return F.lit(datetime.fromisoformat(value) if isinstance(value, str) else value)
 
 
-def affected_daily_revenue(docs: DataFrame, since: datetime | str) -> DataFrame:
-    """Daily revenue of the order days touched by documents landed after ``since``.
-
-    The days come from the new documents alone, so the landing time is pushed down to
-    their scan. Only rows of those days are then aggregated, old and new ones.
-    """
-    dated = lambda rows: silver.silver_units(rows, "landed_at").withColumn("order_date", utc_date(F.col("created_at")))
-    new = dated(docs.where(F.col("landed_at") > _instant(since)))
-    days = new.where(F.col("total_amount").isNotNull()).select(F.col("order_date").alias("_day")).distinct()
-    rows = dated(docs)
-    return gold.daily_revenue(rows.join(days, rows["order_date"].eqNullSafe(days["_day"]), "left_semi"))
-
-
-# Default cutoff of the incremental refresh: documents landed in the last quarter
-# of the table's landing year are the "new" files.
+# Until when a first refresh builds the daily totals at once: documents landed in the
+# last quarter of the table's landing year are then its "new" files.
 DEFAULT_REFRESH_SINCE = "2025-10-01T00:00:00Z"
 
 
 def incremental_gold_refresh(spark: SparkSession, root: str, since: datetime | str = DEFAULT_REFRESH_SINCE,
-                             table_path: str | None = None) -> DataFrame:
-    """Refresh the daily_revenue table after files landed after ``since``; returns the changed days.
+                             lake: str | None = None) -> DataFrame:
+    """Add the documents landed since the last refresh to the daily revenue; returns the days they touch.
 
-    ``table_path`` is a table written by :func:`write_daily_revenue`. Without one, it is
-    first built from the documents that had landed by then.
+    The lake keeps exact totals per order day and until when documents are in them, so
+    that older documents are not read again. A refresh writes both as a new version,
+    which takes effect when it is whole: a failed run changes nothing, and a repeated
+    one finds nothing new. A lake without totals gets those of ``since`` first.
     """
     configure(spark)
+    lake = _lake(spark, lake, "daily")
     docs = tables.order_docs(spark, root)
-    if table_path is None:
-        table_path = f"{scratch_dir(spark, 'daily')}/daily_revenue"
+    if versions.current_version(spark, _totals_folder(lake)) is None:
         before = docs.where(F.col("landed_at") <= _instant(since))
-        write_daily_revenue(gold.daily_revenue(silver.silver_units(before)), table_path)
+        _write_daily_totals(spark, lake, gold.daily_totals(silver.silver_units(before)), _instant(since))
+    done = spark.read.parquet(f"{versions.current_version(spark, _totals_folder(lake))}/landed_until").first()[0]
+    newest = docs.where(F.col("landed_at") > F.lit(done)).agg(F.max("landed_at")).first()[0]
+    if newest is None:
+        return read_daily_revenue(spark, lake).limit(0)
+    landed = docs.where((F.col("landed_at") > F.lit(done)) & (F.col("landed_at") <= F.lit(newest)))
     checkpoint_root(spark)
-    changed = affected_daily_revenue(docs, since).checkpoint()
-    merge_daily_revenue(spark, table_path, changed)
-    merged = spark.read.schema(changed.schema).parquet(table_path)
-    days = changed.select(F.col("order_date").alias("_day"))
-    return merged.join(days, merged["order_date"].eqNullSafe(days["_day"]), "left_semi").select(*changed.columns)
+    new = gold.daily_totals(silver.silver_units(landed)).checkpoint()
+    _write_daily_totals(spark, lake, gold.add_daily_totals(_daily_totals(spark, lake), new), F.lit(newest))
+    days, merged = new.select(F.col("order_date").alias("_day")), read_daily_revenue(spark, lake)
+    return merged.join(days, merged["order_date"].eqNullSafe(days["_day"]), "left_semi")
 
 
-def write_daily_revenue(days: DataFrame, table_path: str) -> None:
-    """Write a daily_revenue table in one folder per day, as merges need it."""
-    days.repartition("order_date").write.partitionBy("order_date").parquet(table_path)
+def _totals_folder(lake: str) -> str:
+    return f"{lake}/gold/daily_totals"
 
 
-def merge_daily_revenue(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
-    """Replace only the changed days of a table in one folder per day.
+def _write_daily_totals(spark: SparkSession, lake: str, totals: DataFrame, landed_until: Column) -> None:
+    version = versions.new_version(spark, _totals_folder(lake))
+    totals.write.parquet(f"{version}/daily_totals")
+    spark.range(1).select(landed_until.cast("timestamp").alias("landed_until")).write.parquet(f"{version}/landed_until")
+    versions.complete(spark, version)
 
-    Other days' files stay as they are, and a failed run leaves every day whole.
-    """
-    (changed.repartition("order_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(table_path))
+
+def _daily_totals(spark: SparkSession, lake: str) -> DataFrame:
+    return spark.read.parquet(f"{versions.current_version(spark, _totals_folder(lake))}/daily_totals")
+
+
+def read_daily_revenue(spark: SparkSession, lake: str) -> DataFrame:
+    """The daily revenue table of all documents that refreshes have added."""
+    return gold.daily_measures(_daily_totals(spark, lake))
 
 
 # --- landing, quarantine, samples -------------------------------------------------

@@ -1,16 +1,15 @@
 """Landing, scanning and writing layers round-trip and can be rerun safely."""
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import silver
+from orderlake.operators import gold, silver
 from orderlake.plans import batch, reports
 from orderlake.schemas import ORDER_FIELDS
-from orderlake.sources import bronze_lake, tables
-from tests.docs import doc, edge_documents, frame
+from orderlake.sources import bronze_lake, tables, versions
+from tests.docs import doc, edge_documents, frame, unit
 
 
 def test_land_bronze_round_trip_keeps_nulls(spark, workdir):
@@ -87,18 +86,31 @@ def test_gold_tables_written_and_reconciled(spark, tables_root, workdir):
     assert counts["silver_written"] == counts["gold_read"] == direct.where("gold_table = 'daily_revenue'").agg(F.sum("total_orders")).first()[0]
 
 
-def test_merge_daily_revenue_replaces_touched_days(spark, tables_root, workdir):
-    root = f"{tables_root}/sf0.001"
-    full = reports.daily_revenue(spark, root)
-    stale = full.withColumn("total_orders", F.lit(-1).cast("bigint"))
-    batch.write_daily_revenue(stale, f"{workdir}/daily")
-    files = lambda: {str(path) for path in Path(f"{workdir}/daily").rglob("*.parquet")}
-    old = files()
-    changed = batch.incremental_gold_refresh(spark, root, since="2025-11-01T00:00:00Z", table_path=f"{workdir}/daily")
-    assert 0 < changed.count() < full.count() and len(old & files()) == full.count() - changed.count()
-    merged = spark.read.parquet(f"{workdir}/daily")
-    assert merged.count() == full.count()
-    assert merged.where("total_orders = -1").count() == full.count() - changed.count()
+def same_rows(left, right):
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_refresh_reads_new_documents_only(spark, workdir):
+    sold = lambda order, created, value, landed: doc(order, "COMPLETED", created, [unit("Books", "Credit Card", "USD", value)], None,
+                                                     landed_at=dt.datetime(2025, 1, landed))
+    # Made-up landings: days 2 and 3, then two later ones that also touch an old day and no day.
+    landings = [[sold("A", "2025-01-01", "1.05", 2), sold("B", "2025-01-02", "2", 3)],
+                [sold("C", "2025-01-01", "4", 4), sold("D", None, "8", 5), sold("E", "2025-01-04", "x", 5)], [sold("F", "2025-01-04", "16", 6)]]
+    everything = []
+    for i, landing in enumerate(landings):
+        # Older documents are gone from the folder, so their totals can only come from the lake.
+        frame(spark, landing).write.parquet(f"{workdir}/{i}/order_docs.parquet")
+        everything += landing
+        changed = batch.incremental_gold_refresh(spark, f"{workdir}/{i}", "2025-01-02T00:00:00Z", f"{workdir}/lake")
+        full = gold.daily_revenue(silver.silver_orders(frame(spark, everything)))
+        assert same_rows(batch.read_daily_revenue(spark, f"{workdir}/lake"), full)
+        days = {row["order_date"] and row["order_date"].day for row in changed.collect()}
+        assert days == [{2}, {1, None}, {4}][i]
+        # A run that was stopped before its version was complete, then a repeated one.
+        stopped = versions.new_version(spark, f"{workdir}/lake/gold/daily_totals")
+        gold.daily_totals(silver.silver_orders(frame(spark, everything))).write.parquet(f"{stopped}/daily_totals")
+        assert batch.incremental_gold_refresh(spark, f"{workdir}/{i}", lake=f"{workdir}/lake").isEmpty()
+        assert same_rows(batch.read_daily_revenue(spark, f"{workdir}/lake"), full)
 
 
 def test_daily_run_summary(spark, tables_root, workdir):
@@ -130,18 +142,13 @@ def test_export_sample_and_quarantine(spark, tables_root, workdir):
     assert quarantined == tables.order_docs(spark, root).where("corrupt_record is not null").count()
 
 
-def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, workdir):
-    from orderlake.operators import gold
-
+@pytest.mark.parametrize("since", ["2000-01-01T00:00:00Z", "2025-09-15T00:00:00Z"])
+def test_incremental_refresh_merged_equals_full_recompute(spark, tables_root, workdir, since):
     root = f"{tables_root}/odd"
-    since = "2025-09-15T00:00:00Z"
-    docs = tables.order_docs(spark, root)
-    before = docs.where(F.col("landed_at") <= F.lit(since).try_cast("timestamp"))
-    batch.write_daily_revenue(gold.daily_revenue(silver.silver_orders(before)), f"{workdir}/daily")
-    batch.incremental_gold_refresh(spark, root, since=since, table_path=f"{workdir}/daily").count()
+    changed = batch.incremental_gold_refresh(spark, root, since=since, lake=workdir)
     full = reports.daily_revenue(spark, root)
-    merged = spark.read.parquet(f"{workdir}/daily").select(*full.columns)
-    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    assert same_rows(batch.read_daily_revenue(spark, workdir), full)
+    assert not changed.isEmpty() and changed.exceptAll(full).isEmpty()
 
 
 @pytest.mark.parametrize("unparsable", [0, 3])
