@@ -416,6 +416,28 @@ def test_nearest_equals_brute_force(spark, monkeypatch, held):
         assert answers == [(i, -s) for s, i in best]
 
 
+def test_queries_are_not_broadcast_to_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 20)
+    draw = np.random.default_rng(6)
+    frame = spark.createDataFrame(list(enumerate(draw.normal(size=(200, 8)).tolist())), "vec_id long, embedding array<double>")
+    found = nearest.nearest(frame, frame.where("vec_id % 10 = 0"), 5)
+    assert len(found.collect()) == 100
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("held", "share"), [(7, 30), (16, 1000)])
+def test_tiles_of_any_size_find_the_same(spark, monkeypatch, held, share):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(300, 8))
+    vectors[100:180] = vectors[100]
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    answers = lambda: sorted(map(tuple, nearest.nearest(frame, frame.where("vec_id % 10 = 0"), 5).collect()))
+    expected = answers()
+    for name, value in {"BLOCK": 9, "HELD": held, "SHARE": share}.items():
+        monkeypatch.setattr(nearest, name, value)
+    assert answers() == expected and expected[50:55] == [(100, i, 100 + i, expected[50][3]) for i in range(1, 6)]
+
+
 def test_nearest_of_repeated_rows(spark):
     draw = np.random.default_rng(4)
     vectors = list(enumerate(draw.normal(size=(40, 8)).tolist()))
