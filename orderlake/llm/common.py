@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,9 @@ SPACES = " \t\n\x0b\x0c\r"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bits of a bitmap, and the bitmaps of a filter: eight megabytes in all, whatever the tables' size.
+BITS, BITMAPS = 1 << 15, 1 << 11
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -39,6 +43,21 @@ def stored(rows: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others.
+
+    Before a join that needs few of the rows, this spares the others the shuffle. The keys
+    are hashed into bitmaps of a fixed size, which every task gets.
+    """
+    place = F.xxhash64(key)
+    bucket, bit = F.pmod(place, F.lit(BITMAPS)), F.pmod(F.shiftright(place, 32), F.lit(BITS))
+    bitmaps = (wanted.select(bucket.alias("_bucket"), bit.alias("_bit")).repartition("_bucket")
+               .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), (bucket == F.col("_bucket")) & (F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1),
+                     "left_semi")
+
+
 def by_batch(rows: DataFrame, work: Callable[[dict[str, list]], dict[str, list]], schema: str,
              size: int = 512) -> DataFrame:
     """Apply ``work`` to columns of at most ``size`` rows at a time, within tasks.

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import by_batch, cut, stored
+from orderlake.llm.common import by_batch, cut, likely_in, stored
 from orderlake.llm.components import components
 
 #: Odd factors; each gives one order of all tokens.
@@ -100,8 +100,9 @@ def _print(tokens: np.ndarray) -> int:
 
 def sharing(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The rows (print, token) whose token other sets have too, of sets with enough such tokens for a link."""
-    shared = tokens.groupBy("token").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low <> high")
-    rows = cut(tokens.join(shared, "token", "left_semi").distinct())
+    same = Window.partitionBy("token")
+    shared = tokens.withColumns({"low": F.min("print").over(same), "high": F.max("print").over(same)}).where("low <> high")
+    rows = cut(shared.select("print", "token").distinct())
     able = (rows.groupBy("print").count().join(sizes, "print")
             .where(F.col("count") >= least_shared(needed(F.col("n"), percent), percent)))
     return rows.join(able, "print", "left_semi")
@@ -112,7 +113,8 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     sizes = cut(sets.where("n > 0").groupBy("print").agg(F.max("n").alias("n")))
     tokens = sharing(sets.where("n > 0").select("print", F.explode("prefix0").alias("token")), sizes, percent)
     for k in range(1, len(ORDERS)):
-        able = sets.join(tokens.select("print").distinct(), "print", "left_semi")
+        prints = cut(tokens.select("print").distinct())
+        able = likely_in(sets, prints, "print").join(prints, "print", "left_semi")
         passed = sharing(able.select("print", F.explode(f"prefix{k}").alias("token")), sizes, percent)
         tokens = tokens.join(passed.select("print").distinct(), "print", "left_semi")
     tokens = cut(tokens)
@@ -129,8 +131,9 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
              .where(F.least("n_a", "n_b") >= needed(F.greatest("n_a", "n_b"), percent))
              .groupBy("a", "b", "n_a", "n_b", "dense_a", "dense_b").count()
              .where(F.col("count") + F.least("dense_a", "dense_b") >= least_shared(F.least("n_a", "n_b"), percent)))
+    paired = likely_in(sets, known, "print")
     for k in range(1, len(ORDERS)):
-        own = sets.join(known, "print", "left_semi").groupBy("print").agg(F.first(f"prefix{k}").alias("prefix"))
+        own = paired.join(known, "print", "left_semi").groupBy("print").agg(F.first(f"prefix{k}").alias("prefix"))
         pairs = (pairs.join(own.select(F.col("print").alias("a"), F.col("prefix").alias("of_a")), "a")
                  .join(own.select(F.col("print").alias("b"), F.col("prefix").alias("of_b")), "b")
                  .where(F.size(F.array_intersect("of_a", "of_b")) >= least_shared(F.least("n_a", "n_b"), percent))
@@ -222,7 +225,7 @@ def link_sets(documents: DataFrame, sets: DataFrame, groups: DataFrame, shingle:
         return {name: [column[i] for i in right] for name, column in rows.items()} | {
             "tokens": [tokens[i].tobytes() for i in right]}
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(one, "doc_id")
+    texts = likely_in(documents.select(F.col("doc_id").cast("long"), "text"), one, "doc_id").join(one, "doc_id")
     found = by_batch(texts.select("print", "root", "copies", "blocks", "text"), work,
                      "print long, root long, copies long, blocks long, tokens binary")
     part = F.pmod(F.xxhash64("print"), F.col("blocks"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm import jaccard, queries, repetitions, resampling
+from orderlake.llm.common import likely_in
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -109,6 +110,33 @@ def test_jaccard_classes(spark, texts, monkeypatch, dense, rows):
     assert found == brute_classes(texts) and len({row[2] for row in found}) < len(found) - 10
 
 
+def test_few_unwanted_rows_pass_the_filter(spark):
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
+    passed = {row[0] for row in likely_in(rows, rows.where("doc_id % 100 = 0"), "doc_id").collect()}
+    assert passed >= set(range(-20_000, 20_000, 100)) and len(passed) < 420
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark, workdir):
+    draw = random.Random(8)
+    prose = lambda: " ".join(str(draw.randrange(10**9)) for _ in range(300))
+    made = [(i, prose()) for i in range(400)]
+    frame(spark, made + [(400, made[0][1] + " end")]).write.parquet(f"{workdir}/texts")
+    documents = spark.read.parquet(f"{workdir}/texts")
+    texts = []
+    original = type(documents).join
+
+    def join(left, right, *how):
+        if "text" in left.columns and "root" in right.columns:
+            texts.append(left.count())
+        return original(left, right, *how)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(documents), "join", join)
+        found = jaccard.jaccard_classes(documents).collect()
+    assert {row[0]: row[2] for row in found}[400] == 0 and len(found) == 401
+    assert texts and max(texts) < 10
+
+
 def test_prefixes_of_linked_sets_share_enough():
     draw = np.random.default_rng(5)
     for _ in range(300):
