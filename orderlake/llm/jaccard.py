@@ -1,18 +1,22 @@
-"""Documents whose word shingles overlap, by prefix filters under several global orders.
+"""Documents whose word shingles overlap, by the parts of their sets that agree.
 
-Sort two sets by one order of all tokens. If they overlap enough, their beginnings share
-a token: the first tenth or so of each set for a similarity of 0.9. In prefixes longer by
-k tokens, linked sets must share not one token but k more, which few other sets do. Each
-order, made by another hash, asks that anew; only pairs that pass all orders are compared.
+Cut the range of all tokens (hashed shingles) into parts, more of them than two linked sets
+can differ in tokens. Each token that only one of the two has spoils one part; some part
+then holds the same tokens in both. Few other sets agree in a whole part, however common
+single shingles are, so nearly all sets are done once their parts have been looked up.
 
-Equal sets count once. Pairs are listed only for tokens in few sets. The sets that share
-many tokens with many others are near copies of one text; these, and the pairs, form
-groups, and each group is compared within a task, in blocks where it is large.
+Where sets may differ in so much that parts would hold hardly a token, the beginnings of the
+sets under one order of all tokens are looked up instead: those of linked sets share many.
+
+Equal sets count once. Pairs are listed only for parts of few sets. The sets that share parts
+with many others are near copies of one text; these, and the pairs, form groups, and each
+group is compared within a task, in blocks where it is large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +33,13 @@ ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Tokens by which prefixes are longer than they would have to be to share a single one.
 EXTRA = 24
 
-#: Tokens in more sets than this are dense: their sets are grouped instead of paired.
+#: From this percentage on, sets are found by parts, below it by prefixes.
+PARTED = 85
+
+#: Parts that each set leaves out, those with the fewest tokens: so many, and so many for 100 tokens.
+SPARE, SPARE_PERCENT = 2, 4
+
+#: Keys in more sets than this are dense: their sets are grouped instead of paired.
 DENSE = 8
 
 #: Tokens and sets that one task compares with as many others at once.
@@ -81,16 +91,46 @@ def prefix(tokens: np.ndarray, order: int, percent: int) -> np.ndarray:
     return tokens
 
 
+@lru_cache(maxsize=None)
+def _splits(count: int) -> np.ndarray:
+    return np.array([int(math.log2(odd) % 1 * 2**53) << 11 for odd in range(1, 2 * count, 2)], np.uint64)
+
+
+def part_starts(count: int) -> np.ndarray:
+    """Where each of ``count`` parts of the range of tokens starts; one more part only splits the largest."""
+    return np.sort(_splits(1 << count.bit_length())[:count])
+
+
+def parts(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Sums of a set's tokens by part; any two different sets that are linked have one in common.
+
+    Let linked sets have a <= b tokens and share the fraction t = percent / 100 of all. Then
+    b <= a / t, and they differ in (a + b) (1 - t) / (1 + t) tokens at most. With r parts a token,
+    the smaller set has r (b - a) fewer; each of these splits one part, so r (2a - b) parts are
+    the same. Of these, more agree than a set leaves out, which is the fraction s of its size,
+    if r = (1 - t + s) / (2t - 1). Both sets leave out the first in one order, by tokens and sum,
+    so the last part that agrees stays in both. Two more parts make up for rounding.
+    """
+    size = len(tokens)
+    if size * (100 - percent) < percent:  # too small to be linked with a different set
+        return tokens[:0]
+    spare = SPARE + size * SPARE_PERCENT // 100
+    count = SPARE + 2 + size * (100 - percent + SPARE_PERCENT) // (2 * percent - 100)
+    ends = np.append(np.searchsorted(tokens, part_starts(count)), size)
+    sums = np.diff(np.append(np.uint64(0), np.cumsum(tokens))[ends])
+    return sums[np.lexsort((sums, np.diff(ends)))[spare:]]
+
+
 def token_sets(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """doc_id, n (distinct shingles), print (equal for equal sets) and one prefix an order of every document."""
+    """doc_id, n (distinct shingles), print (equal for equal sets) and the keys to look up, for every document."""
     def work(rows: dict[str, list]) -> dict[str, list]:
         sets = [shingle_set(text, shingle) for text in rows["text"]]
-        return {"doc_id": rows["doc_id"], "n": list(map(len, sets)), "print": list(map(_print, sets))} | {
-            f"prefix{k}": [prefix(tokens, order, percent).view(np.int64) for tokens in sets]
-            for k, order in enumerate(ORDERS)}
+        keys = [parts(tokens, percent) if percent >= PARTED else prefix(tokens, ORDERS[0], percent) for tokens in sets]
+        return {"doc_id": rows["doc_id"], "n": list(map(len, sets)), "print": list(map(_print, sets)),
+                "keys": [some.view(np.int64) for some in keys]}
 
-    return by_batch(documents.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n long, print long" + "".join(
-        f", prefix{k} array<long>" for k in range(len(ORDERS))))
+    return by_batch(documents.select(F.col("doc_id").cast("long"), "text"), work,
+                    "doc_id long, n long, print long, keys array<long>")
 
 
 def _print(tokens: np.ndarray) -> int:
@@ -98,55 +138,37 @@ def _print(tokens: np.ndarray) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
-def sharing(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The rows (print, token) whose token other sets have too, of sets with enough such tokens for a link."""
-    same = Window.partitionBy("token")
-    shared = tokens.withColumns({"low": F.min("print").over(same), "high": F.max("print").over(same)}).where("low <> high")
-    rows = cut(shared.select("print", "token").distinct())
-    able = (rows.groupBy("print").count().join(sizes, "print")
-            .where(F.col("count") >= least_shared(needed(F.col("n"), percent), percent)))
-    return rows.join(able, "print", "left_semi")
-
-
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the prints of different sets that connect all pairs which may be similar enough."""
-    sizes = cut(sets.where("n > 0").groupBy("print").agg(F.max("n").alias("n")))
-    tokens = sharing(sets.where("n > 0").select("print", F.explode("prefix0").alias("token")), sizes, percent)
-    for k in range(1, len(ORDERS)):
-        prints = cut(tokens.select("print").distinct())
-        able = likely_in(sets, prints, "print").join(prints, "print", "left_semi")
-        passed = sharing(able.select("print", F.explode(f"prefix{k}").alias("token")), sizes, percent)
-        tokens = tokens.join(passed.select("print").distinct(), "print", "left_semi")
-    tokens = cut(tokens)
-    dense = tokens.groupBy("token").count().where(F.col("count") > DENSE)
-    crowded = cut(tokens.join(dense, "token", "left_semi"))
-    known = cut(tokens.groupBy("print").count().select("print").join(sizes, "print").join(
-        crowded.groupBy("print").agg(F.count("*").alias("dense")), "print", "left").fillna(0, ["dense"]))
-
-    # Few sets have the token: list their pairs, with the tokens they share.
-    sparse = tokens.join(dense, "token", "left_anti").join(known, "print")
-    side = lambda name: sparse.select("token", F.col("print").alias(name), F.col("n").alias(f"n_{name}"),
+    least = lambda n: F.lit(1) if percent >= PARTED else least_shared(n, percent)
+    same = Window.partitionBy("key")
+    shared = (sets.select("print", F.explode("keys").alias("key"))
+              .withColumns({"low": F.min("print").over(same), "high": F.max("print").over(same)}).where("low <> high"))
+    keys = cut(shared.select("print", "key").distinct())
+    dense = keys.groupBy("key").count().where(F.col("count") > DENSE)
+    crowded = cut(keys.join(dense, "key"))
+    sizes = likely_in(sets, keys, "print").groupBy("print").agg(F.max("n").alias("n"))
+    known = cut(keys.groupBy("print").agg(F.count("*").alias("all")).join(sizes, "print")
+                .where(F.col("all") >= least(needed(F.col("n"), percent))).drop("all")
+                .join(crowded.groupBy("print").agg(F.count("*").alias("dense")), "print", "left").fillna(0, ["dense"]))
+
+    # Few sets have the key: list their pairs, with the keys they share.
+    sparse = keys.join(dense, "key", "left_anti").join(known, "print")
+    side = lambda name: sparse.select("key", F.col("print").alias(name), F.col("n").alias(f"n_{name}"),
                                       F.col("dense").alias(f"dense_{name}"))
-    pairs = (side("a").join(side("b"), "token").where("a < b")
+    pairs = (side("a").join(side("b"), "key").where("a < b")
              .where(F.least("n_a", "n_b") >= needed(F.greatest("n_a", "n_b"), percent))
              .groupBy("a", "b", "n_a", "n_b", "dense_a", "dense_b").count()
-             .where(F.col("count") + F.least("dense_a", "dense_b") >= least_shared(F.least("n_a", "n_b"), percent)))
-    paired = likely_in(sets, known, "print")
-    for k in range(1, len(ORDERS)):
-        own = paired.join(known, "print", "left_semi").groupBy("print").agg(F.first(f"prefix{k}").alias("prefix"))
-        pairs = (pairs.join(own.select(F.col("print").alias("a"), F.col("prefix").alias("of_a")), "a")
-                 .join(own.select(F.col("print").alias("b"), F.col("prefix").alias("of_b")), "b")
-                 .where(F.size(F.array_intersect("of_a", "of_b")) >= least_shared(F.least("n_a", "n_b"), percent))
-                 .drop("of_a", "of_b"))
-
-    # Many have it: pairs that share dense tokens alone lie among the sets with enough of them. Such
+             .where(F.col("count") + F.least("dense_a", "dense_b") >= least(F.least("n_a", "n_b"))))
+
+    # Many have it: pairs that share dense keys alone lie among the sets with enough of them. Such
     # a pair also shares one when each set leaves out its most frequent ones, all but one of those needed.
-    least = least_shared(needed(F.col("n"), percent), percent)
-    rarest = Window.partitionBy("print").orderBy("count", "token")
-    near = (crowded.join(known.where(F.col("dense") >= least), "print").join(dense, "token")
-            .withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= F.col("dense") - least + 1))
-    hubs = near.groupBy("token").agg(F.min("print").alias("b"))
-    stars = near.join(hubs, "token").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
+    some = least(needed(F.col("n"), percent))
+    rarest = Window.partitionBy("print").orderBy("count", "key")
+    near = (crowded.join(known.where(F.col("dense") >= some), "print")
+            .withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= F.col("dense") - some + 1))
+    hubs = near.groupBy("key").agg(F.min("print").alias("b"))
+    stars = near.join(hubs, "key").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
     return pairs.select("a", "b").unionByName(stars)
 
 

@@ -83,14 +83,14 @@ def test_resampling(spark, texts, longest):
 # Similarity join
 
 
-def brute_classes(texts):
+def brute_classes(texts, percent=90):
     sets = []
     for _, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
     root, links = [doc for doc, _ in texts], [0] * len(texts)
     near = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2)
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])]
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     for i, j in near:
         links[i] += 1
         links[j] += 1
@@ -110,6 +110,22 @@ def test_jaccard_classes(spark, texts, monkeypatch, dense, rows):
     assert found == brute_classes(texts) and len({row[2] for row in found}) < len(found) - 10
 
 
+@pytest.mark.parametrize("percent", [40, 84, 85, 100])
+def test_jaccard_classes_for_other_limits(spark, texts, percent):
+    found = sorted(map(tuple, jaccard.jaccard_classes(frame(spark, texts), percent=percent).collect()))
+    assert found == brute_classes(texts, percent)
+
+
+def test_texts_of_common_sentences_are_hardly_ever_candidates(spark):
+    draw = random.Random(9)
+    sentences = [" ".join(str(draw.randrange(10**9)) for _ in range(12)) for _ in range(200)]
+    made = [(i, " ".join(draw.sample(sentences, 30))) for i in range(150)]
+    sets = jaccard.token_sets(frame(spark, made + [(150, made[0][1] + " end")]), 3, 90)
+    prints = {row["doc_id"]: row["print"] for row in sets.collect()}
+    links = {frozenset(row) for row in jaccard.candidate_links(sets, 90).collect()}
+    assert frozenset((prints[0], prints[150])) in links and len(links) < 5
+
+
 def test_few_unwanted_rows_pass_the_filter(spark):
     rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
     passed = {row[0] for row in likely_in(rows, rows.where("doc_id % 100 = 0"), "doc_id").collect()}
@@ -151,6 +167,19 @@ def test_prefixes_of_linked_sets_share_enough():
                 assert len(common) >= jaccard.least_shared(min(len(a), len(b)), 90)
 
 
+@pytest.mark.parametrize("percent", [85, 90, 97])
+def test_linked_sets_have_a_part_in_common(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(3000):
+        a = int(draw.integers(1, 700))
+        b = int(draw.integers(a, 100 * a // percent + 1))
+        shared = -(-percent * (a + b) // (100 + percent))  # as few as linked sets may share
+        tokens = draw.integers(0, 1 << 64, a + b, dtype=np.uint64)
+        if shared <= a and (shared < a or a < b):
+            one, other = np.sort(tokens[:a]), np.sort(tokens[a - shared:a - shared + b])
+            assert len(np.intersect1d(jaccard.parts(one, percent), jaccard.parts(other, percent)))
+
+
 # Runs
 
 
